@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from logmetrics.plans.rpc_sql import RPC_ERROR_ALERTS_SQL, RPC_THRESHOLD_ALERTS_SQL
 from logmetrics.plans.sqlparts import METHOD_FIELDS_SQL_COLUMNS, int_or_zero, is_log_line, kv, latency, log_time, method_timed, records
 
 _COLS = ", ".join('"' + c + '"' for c in METHOD_FIELDS_SQL_COLUMNS)
@@ -129,3 +130,14 @@ SELECT m, window_start, count(*) AS number FROM o
 WHERE NOT coalesce(prior - INTERVAL 10 SECOND >= window_start + INTERVAL 60 SECOND, false)
 GROUP BY m, window_start
 """
+
+UNIFIED_ALERT_FEED_SQL = f"""
+WITH e AS ({RPC_ERROR_ALERTS_SQL}),
+rt AS ({RPC_THRESHOLD_ALERTS_SQL}),
+mt AS ({METHOD_TIMEOUT_ALERTS_SQL}),
+mh AS ({METHOD_THRESHOLD_ALERTS_SQL})
+SELECT 'rpc' AS source, 'error' AS rule, event_time AS alert_time, w || ',' || c || ',' || m AS key_label, CAST(NULL AS BIGINT) AS calls FROM e
+UNION ALL SELECT 'rpc', reason, window_start, w || ',' || c || ',' || m, calls FROM rt
+UNION ALL SELECT 'method', 'timeout', event_time, algorithms, NULL FROM mt
+UNION ALL SELECT 'method', reason, window_start, method, calls FROM mh
+"""

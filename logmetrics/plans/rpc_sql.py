@@ -218,3 +218,20 @@ FROM l WHERE NOT late GROUP BY ALL
 REPLAY_FROM_OFFSETS_SQL = f"""
 {records('rpc_log')}
 """
+
+RPC_DAILY_COUNTERS_SQL = f"""
+WITH o AS ({RPC_DAILY_OUTCOMES_SQL}), h AS ({RPC_LATENCY_HISTOGRAM_SQL}), p AS ({DAILY_HOST_COUNTS_SQL}),
+inc AS (
+  SELECT CASE level WHEN 'all' THEN 'svc_success-' || strftime(day, '%Y-%m-%d')
+                    WHEN 'w' THEN w || '-success-' || strftime(day, '%Y-%m-%d')
+                    ELSE w || '-' || c || '-' || m || '-success-' || strftime(day, '%Y-%m-%d') END AS counter, successes AS value FROM o
+  UNION ALL
+  SELECT CASE level WHEN 'all' THEN 'svc_fail-' || strftime(day, '%Y-%m-%d')
+                    WHEN 'w' THEN w || '-fail-' || strftime(day, '%Y-%m-%d')
+                    ELSE w || '-' || c || '-' || m || '-fail-' || strftime(day, '%Y-%m-%d') END, failures FROM o
+  UNION ALL
+  SELECT w || '-' || c || '-' || m || '-' || strftime(day, '%Y-%m-%d') || '-time' || bucket, calls FROM h
+  UNION ALL
+  SELECT 'svc-' || prefix || '-' || strftime(day, '%Y-%m-%d'), calls FROM p)
+SELECT counter, CAST(sum(value) AS BIGINT) AS value FROM inc GROUP BY counter HAVING sum(value) > 0
+"""
