@@ -36,11 +36,16 @@ def has_text(c: Column | str) -> Column:
 
 def finite_double_or_zero(c: Column | str) -> Column:
     """Trimmed decimal text (plain or exponent) as a double; 0 when absent,
-    malformed, NaN or infinite."""
-    t = trimmed(c)
-    v = F.when(t.rlike(DECIMAL_TEXT), t.try_cast("double"))
-    ok = v.isNotNull() & ~F.isnan(v) & (F.abs(v) != F.lit(float("inf")))
-    return F.when(ok, v).otherwise(F.lit(0.0))
+    malformed, NaN or infinite.
+
+    One pattern both validates and trims; the range test rejects NaN (which
+    Spark orders above every number) and overflow to infinity."""
+    body = DECIMAL_TEXT[1:-1]
+    v = F.regexp_extract(_col(c), r"^[\s\x00-\x1f]*(" + body + r")[\s\x00-\x1f]*$", 1).try_cast("double")
+    return F.coalesce(F.when(v.between(F.lit(-_MAX_DOUBLE), F.lit(_MAX_DOUBLE)), v), F.lit(0.0))
+
+
+_MAX_DOUBLE = 1.7976931348623157e308
 
 
 def int_or_null(c: Column | str, trim: bool = True, bits: int = 32) -> Column:

@@ -60,11 +60,13 @@ def log_records(
     df = raw.filter(is_log_line(F.col("line"), marker)).select(
         *RECORD_KEY, *extra, *[kv_field(body, f).alias(f) for f in wanted]
     )
-    if timed:
-        df = df.withColumn("event_time", log_time(F.col("t"))).filter(F.col("event_time").isNotNull())
-        keep = [*RECORD_KEY, *extra, "event_time", *fields]
-        df = df.select(*keep)
-    return distinct_records(df)
+    if not timed:
+        return distinct_records(df)
+    # The time test runs after de-duplication: there it reads an aggregate
+    # result, so Catalyst cannot push it (and the field parse inside it) below
+    # the exchange into the scan.
+    df = distinct_records(df.withColumn("event_time", log_time(F.col("t"))))
+    return df.filter(F.col("event_time").isNotNull()).select(*RECORD_KEY, *extra, "event_time", *fields)
 
 
 def classify_log_records(

@@ -35,9 +35,20 @@ def table_path(tables_dir: str, name: str) -> str:
     return f"{tables_dir.rstrip('/')}/{name}.parquet"
 
 
-def read_table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
+def spread(df: DataFrame, min_partitions: int | None = None) -> DataFrame:
+    """Spread a scan that arrives in fewer splits than the cluster has cores
+    (a small table written as one row group) so per-row parsing runs in
+    parallel.  Large inputs already have many splits and pass unchanged."""
+    n = min_partitions or df.sparkSession.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() < n:
+        return df.repartition(n)
+    return df
+
+
+def read_table(spark: SparkSession, tables_dir: str, name: str, spread_out: bool = True) -> DataFrame:
     """Read one Parquet table of a tables folder."""
-    return spark.read.parquet(table_path(tables_dir, name))
+    df = spark.read.parquet(table_path(tables_dir, name))
+    return spread(df) if spread_out else df
 
 
 def read_topic_table(spark: SparkSession, path: str) -> DataFrame:
