@@ -131,12 +131,30 @@ def _timed_fields(spark: SparkSession, tables_dir: str, fields: Sequence[str]) -
     return log_records(_raw(spark, tables_dir), fields, extra=())
 
 
+def outcomes_of(raw: DataFrame) -> DataFrame:
+    recs = with_defaults(log_records(raw, [*WCM, "s"], extra=()), RPC_KEY_DEFAULTS)
+    success = F.coalesce(F.col("s") == F.lit("1"), F.lit(False))
+    return M.outcome_levels(recs, WCM, {"all": [], "w": ["w"], "wcm": WCM}, success)
+
+
+def histogram_of(raw: DataFrame) -> DataFrame:
+    recs = with_defaults(log_records(raw, [*WCM, "r"], extra=()), RPC_KEY_DEFAULTS)
+    return M.latency_histogram(recs, WCM, _int_latency()).select("day", *WCM, "bucket", "calls")
+
+
+def host_counts_of(raw: DataFrame, prefixes: Sequence[str] = HOST_PREFIXES) -> DataFrame:
+    return M.prefix_counts(log_records(raw, ["hostname"], extra=()), "hostname", prefixes)
+
+
+def counter_increments_of(raw: DataFrame, service: str = "svc") -> DataFrame:
+    """Daily counter increments contributed by a set of RPC records."""
+    return rpc_counter_increments(outcomes_of(raw), histogram_of(raw), host_counts_of(raw), service)
+
+
 def rpc_daily_outcomes(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Successes (``s`` exactly ``1``) and failures per UTC day: overall, per
     worker and per endpoint."""
-    recs = with_defaults(_timed_fields(spark, tables_dir, [*WCM, "s"]), RPC_KEY_DEFAULTS)
-    success = F.coalesce(F.col("s") == F.lit("1"), F.lit(False))
-    return M.outcome_levels(recs, WCM, {"all": [], "w": ["w"], "wcm": WCM}, success)
+    return outcomes_of(_raw(spark, tables_dir))
 
 
 def _int_latency() -> F.Column:
@@ -145,13 +163,12 @@ def _int_latency() -> F.Column:
 
 def rpc_latency_histogram(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Calls per UTC day, endpoint and latency bucket (integer ``r``)."""
-    recs = with_defaults(_timed_fields(spark, tables_dir, [*WCM, "r"]), RPC_KEY_DEFAULTS)
-    return M.latency_histogram(recs, WCM, _int_latency()).select("day", *WCM, "bucket", "calls")
+    return histogram_of(_raw(spark, tables_dir))
 
 
 def daily_host_counts(spark: SparkSession, tables_dir: str, prefixes: Sequence[str] = HOST_PREFIXES) -> DataFrame:
     """Calls per UTC day for the first configured host prefix that matches."""
-    return M.prefix_counts(_timed_fields(spark, tables_dir, ["hostname"]), "hostname", prefixes)
+    return host_counts_of(_raw(spark, tables_dir), prefixes)
 
 
 def rpc_counter_increments(
@@ -192,10 +209,14 @@ def rpc_daily_counters(spark: SparkSession, tables_dir: str, service: str = "svc
 
 # -- alerts --------------------------------------------------------------------
 
+def error_alerts_of(raw: DataFrame, err_no: str = "500") -> DataFrame:
+    fields = log_records(raw, [*WCM, "logid", "s", "err_no", "msg", "hostname"], extra=())
+    return A.error_alerts(fields, err_no)
+
+
 def rpc_error_alerts(spark: SparkSession, tables_dir: str, err_no: str = "500") -> DataFrame:
     """One alert per call that failed with the given error."""
-    fields = _timed_fields(spark, tables_dir, [*WCM, "logid", "s", "err_no", "msg", "hostname"])
-    return A.error_alerts(fields, err_no)
+    return error_alerts_of(_raw(spark, tables_dir), err_no)
 
 
 def rpc_threshold_alerts(spark: SparkSession, tables_dir: str, limits: tuple[int, int, int] = A.RPC_LIMITS) -> DataFrame:
@@ -296,13 +317,18 @@ def local_time_epochs(spark: SparkSession, tables_dir: str, offset: str = "+08:0
 
 # -- watermark lateness ------------------------------------------------------
 
-def with_lateness(measures: DataFrame, delay_seconds: float, size: str = "1 minute", time_col: str = "event_time") -> DataFrame:
+def with_lateness(
+    measures: DataFrame, delay_seconds: float, size: str = "1 minute", time_col: str = "event_time", carried=None
+) -> DataFrame:
     """Mark records that a streaming window with this watermark delay drops:
     the largest event time among records earlier in arrival order, minus the
-    delay, is at or after the record's window end."""
+    delay, is at or after the record's window end.  ``carried`` is the largest
+    event time of earlier micro-batches, when the records are one batch."""
     df = measures.withColumn("_w", F.window(time_col, size))
     df = df.withColumns({"window_start": F.col("_w.start"), "window_end": F.col("_w.end")}).drop("_w")
     df = prior_max(df, time_col, ARRIVAL_ORDER, out="prior_max")
+    if carried is not None:
+        df = df.withColumn("prior_max", F.greatest("prior_max", F.lit(carried).cast("timestamp")))
     return df.withColumn("late", late_flag(F.col("prior_max"), F.col("window_end"), delay_seconds))
 
 
