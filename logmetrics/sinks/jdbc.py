@@ -51,8 +51,8 @@ class TransactionalInsert:
         try:
             st = conn.createStatement()
             if not self._exists(conn, self.table):
-                cols = ", ".join(f"{c} {t}" for c, t in self.columns.items())
-                st.executeUpdate(f"CREATE TABLE {self.table} ({cols}, insert_time TIMESTAMP)")
+                cols = ", ".join(f'"{c}" {t}' for c, t in self.columns.items())
+                st.executeUpdate(f'CREATE TABLE {self.table} ({cols}, "insert_time" TIMESTAMP)')
             if not self._exists(conn, self.batches):
                 st.executeUpdate(f"CREATE TABLE {self.batches} (batch_id BIGINT PRIMARY KEY, committed_at TIMESTAMP)")
             st.close()
@@ -84,8 +84,9 @@ class TransactionalInsert:
         try:
             conn.setAutoCommit(False)
             st = conn.createStatement()
-            names = ", ".join(cols)
-            st.executeUpdate(f"INSERT INTO {self.table} ({names}, insert_time) SELECT {names}, CURRENT_TIMESTAMP FROM {staging}")
+            # Spark's JDBC writer quotes column names, so the SQL here does too
+            names = ", ".join(f'"{c}"' for c in cols)
+            st.executeUpdate(f'INSERT INTO {self.table} ({names}, "insert_time") SELECT {names}, CURRENT_TIMESTAMP FROM {staging}')
             st.executeUpdate(f"INSERT INTO {self.batches} (batch_id, committed_at) VALUES ({int(batch_id)}, CURRENT_TIMESTAMP)")
             conn.commit()
             st.executeUpdate(f"DROP TABLE {staging}")
