@@ -131,24 +131,33 @@ def _timed_fields(spark: SparkSession, tables_dir: str, fields: Sequence[str]) -
     return log_records(_raw(spark, tables_dir), fields, extra=())
 
 
-def outcomes_of(raw: DataFrame) -> DataFrame:
-    recs = with_defaults(log_records(raw, [*WCM, "s"], extra=()), RPC_KEY_DEFAULTS)
+def _counter_records(raw: DataFrame, fields: Sequence[str]) -> DataFrame:
+    return with_defaults(log_records(raw, [*WCM, *fields], extra=()), RPC_KEY_DEFAULTS)
+
+
+def outcomes_of(raw: DataFrame, recs: DataFrame | None = None) -> DataFrame:
+    recs = recs if recs is not None else _counter_records(raw, ["s"])
     success = F.coalesce(F.col("s") == F.lit("1"), F.lit(False))
     return M.outcome_levels(recs, WCM, {"all": [], "w": ["w"], "wcm": WCM}, success)
 
 
-def histogram_of(raw: DataFrame) -> DataFrame:
-    recs = with_defaults(log_records(raw, [*WCM, "r"], extra=()), RPC_KEY_DEFAULTS)
+def histogram_of(raw: DataFrame, recs: DataFrame | None = None) -> DataFrame:
+    recs = recs if recs is not None else _counter_records(raw, ["r"])
     return M.latency_histogram(recs, WCM, _int_latency()).select("day", *WCM, "bucket", "calls")
 
 
-def host_counts_of(raw: DataFrame, prefixes: Sequence[str] = HOST_PREFIXES) -> DataFrame:
-    return M.prefix_counts(log_records(raw, ["hostname"], extra=()), "hostname", prefixes)
+def host_counts_of(raw: DataFrame, prefixes: Sequence[str] = HOST_PREFIXES, recs: DataFrame | None = None) -> DataFrame:
+    recs = recs if recs is not None else log_records(raw, ["hostname"], extra=())
+    return M.prefix_counts(recs, "hostname", prefixes)
 
 
-def counter_increments_of(raw: DataFrame, service: str = "svc") -> DataFrame:
-    """Daily counter increments contributed by a set of RPC records."""
-    return rpc_counter_increments(outcomes_of(raw), histogram_of(raw), host_counts_of(raw), service)
+def counter_increments_of(raw: DataFrame, service: str = "svc", prefixes: Sequence[str] = HOST_PREFIXES) -> DataFrame:
+    """Daily counter increments contributed by a set of RPC records.  The three
+    aggregates read one parsed, de-duplicated input, so its exchange is shared."""
+    recs = _counter_records(raw, ["s", "r", "hostname"])
+    return rpc_counter_increments(
+        outcomes_of(raw, recs), histogram_of(raw, recs), host_counts_of(raw, prefixes, recs), service
+    )
 
 
 def rpc_daily_outcomes(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -201,10 +210,7 @@ def sum_counters(increments: DataFrame) -> DataFrame:
 
 def rpc_daily_counters(spark: SparkSession, tables_dir: str, service: str = "svc") -> DataFrame:
     """The RPC service's named daily counters (late records counted)."""
-    inc = rpc_counter_increments(
-        rpc_daily_outcomes(spark, tables_dir), rpc_latency_histogram(spark, tables_dir), daily_host_counts(spark, tables_dir), service
-    )
-    return sum_counters(inc)
+    return sum_counters(counter_increments_of(_raw(spark, tables_dir), service))
 
 
 # -- alerts --------------------------------------------------------------------
