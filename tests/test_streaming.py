@@ -12,9 +12,9 @@ from logmetrics.sources.topics import read_topic_files
 from logmetrics.streaming.monitor import ExactWatermarkMonitor, read_endpoint_totals, run_endpoint_totals, run_rpc_monitor
 
 
-def _split_by_arrival(spark, tables_dir, out, parts=4):
-    """Land rpc_log as several files in arrival order, one per micro-batch."""
-    raw = spark.read.parquet(os.path.join(tables_dir, "rpc_log.parquet"))
+def _split_by_arrival(spark, tables_dir, out, parts=4, table="rpc_log"):
+    """Land a topic table as several files in arrival order, one per micro-batch."""
+    raw = spark.read.parquet(os.path.join(tables_dir, f"{table}.parquet"))
     bounds = raw.select(F.percentile_approx(F.unix_micros("arrival_ts"), [i / parts for i in range(1, parts)]).alias("q")).first()["q"]
     edges = [None, *bounds, None]
     for i in range(parts):
@@ -77,3 +77,33 @@ def test_endpoint_totals_stream_resumes(spark, sf0001, scratch):
     run_endpoint_totals(read_topic_files(spark, stage + "/*", 1), out, ckpt).awaitTermination()
     got = _rows(read_endpoint_totals(spark, out), ["w", "c", "m", "calls"])
     assert got == _rows(rpc.endpoint_totals(spark, sf0001), ["w", "c", "m", "calls"])
+
+
+def test_event_router_stream(spark, sf0001, scratch):
+    from logmetrics.plans import events
+    from logmetrics.streaming.routing import run_event_router
+
+    land = _split_by_arrival(spark, sf0001, os.path.join(scratch, "env"), parts=3, table="envelopes")
+    out, ckpt = os.path.join(scratch, "router"), os.path.join(scratch, "ckpt")
+    now = "2026-03-09 00:00:00"
+    run_event_router(read_topic_files(spark, land + "/*", 1), out, ckpt, now=now).awaitTermination()
+    routed = spark.read.parquet(os.path.join(out, "routed"))
+    rejects = spark.read.parquet(os.path.join(out, "rejects"))
+    logins = spark.read.parquet(os.path.join(out, "logins"))
+    cols = ["topic", "part_no", "msg_offset", "value", "out_topic"]
+    assert _rows(routed, cols) == _rows(events.routed_envelopes(spark, sf0001, now=now), cols)
+    assert routed.count() + rejects.count() == events.envelope_validation(spark, sf0001).count()
+    assert logins.count() == events.login_events(spark, sf0001, now=now).count()
+
+
+def test_method_traffic_stream_runs(spark, sf0001, scratch):
+    from logmetrics.streaming.routing import run_method_traffic
+
+    raw = spark.read.parquet(os.path.join(sf0001, "method_json.parquet"))
+    land = os.path.join(scratch, "mj")
+    raw.coalesce(1).write.parquet(land)
+    out, ckpt = os.path.join(scratch, "traffic"), os.path.join(scratch, "ckpt")
+    run_method_traffic(read_topic_files(spark, land, 1), out, ckpt).awaitTermination()
+    back = spark.read.parquet(out)
+    assert set(back.columns) == {"m", "window_start", "number"}
+    assert back.count() > 0
