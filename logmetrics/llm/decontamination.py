@@ -12,6 +12,7 @@ from __future__ import annotations
 
 import numpy as np
 import pyarrow as pa
+from pyspark import Broadcast
 from pyspark.sql import DataFrame
 
 from logmetrics.llm.hashing import PLAIN_WORDS, Words, ranges, word_blocks
@@ -138,6 +139,37 @@ def _hits(words: Words, block: dict) -> tuple[np.ndarray, np.ndarray, np.ndarray
     return first, first + sizes[phrase], phrase
 
 
+def _blocks(benchmark: DataFrame, size: int) -> list[Broadcast]:
+    """The phrases of all items, in broadcasts of bounded size."""
+    context, blocks, items, n = benchmark.sparkSession.sparkContext, [], [], 0
+    for row in benchmark.select("item_id", "text").toLocalIterator():
+        items.append((row[0], row[1]))
+        n += len(row[1] or "") // 2 + 1
+        if n >= PHRASES_PER_BLOCK:
+            blocks.append(context.broadcast(_phrases(items, size)))
+            items, n = [], 0
+    return [*blocks, context.broadcast(_phrases(items, size))] if items else blocks
+
+
+def _search(words: Words, blocks: list[Broadcast]) -> tuple[np.ndarray, list[set]]:
+    """Which words phrases cover, and the items found in each text."""
+    cover = np.zeros(len(words.hashes) + 1, np.int64)
+    names: list[set] = [set() for _ in words.first[1:]]
+    for block in blocks:
+        first, end, phrase = _hits(words, block.value)
+        np.add.at(cover, first, 1)
+        np.add.at(cover, end, -1)
+        text = np.searchsorted(words.first, first, "right") - 1
+        for t, p in set(zip(text.tolist(), phrase.tolist())):
+            names[t].update(block.value["items"][p])
+    return np.cumsum(cover)[:-1] > 0, names
+
+
+def _spans(hit: np.ndarray) -> list[tuple[int, int]]:
+    edges = np.flatnonzero(np.diff(np.r_[False, hit, False])).tolist()
+    return list(zip(edges[::2], edges[1::2]))
+
+
 def find_benchmark_words(docs: DataFrame, benchmark: DataFrame, size: int = PHRASE_WORDS) -> DataFrame:
     """(doc_id, n_words, spans, items) per document.
 
@@ -148,35 +180,16 @@ def find_benchmark_words(docs: DataFrame, benchmark: DataFrame, size: int = PHRA
     words but is not listed.  Phrases are sent to the tasks in blocks of bounded
     size, which a task uses one after the other.
     """
-    context, blocks, items, n = docs.sparkSession.sparkContext, [], [], 0
-    for row in benchmark.select("item_id", "text").toLocalIterator():
-        items.append((row[0], row[1]))
-        n += len(row[1] or "") // 2 + 1
-        if n >= PHRASES_PER_BLOCK:
-            blocks.append(context.broadcast(_phrases(items, size)))
-            items, n = [], 0
-    if items:
-        blocks.append(context.broadcast(_phrases(items, size)))
+    blocks = _blocks(benchmark, size)
 
-    def search(batches):
+    def run(batches):
         for batch in batches:
             counts, spans, found = [], [], []
-            for lo, hi, words in word_blocks(batch.column(1), PLAIN_WORDS):
-                cover = np.zeros(len(words.hashes) + 1, np.int64)
-                names: list[set] = [set() for _ in range(lo, hi)]
-                for block in blocks:
-                    first, end, phrase = _hits(words, block.value)
-                    np.add.at(cover, first, 1)
-                    np.add.at(cover, end, -1)
-                    text = np.searchsorted(words.first, first, "right") - 1
-                    for t, p in set(zip(text.tolist(), phrase.tolist())):
-                        names[t].update(block.value["items"][p])
-                hit = np.cumsum(cover)[:-1] > 0
-                for i, own in enumerate(names):
-                    a, b = words.first[i], words.first[i + 1]
-                    edges = np.flatnonzero(np.diff(np.r_[False, hit[a:b], False])).tolist() if own or hit[a:b].any() else []
+            for _, _, words in word_blocks(batch.column(1), PLAIN_WORDS):
+                hit, names = _search(words, blocks)
+                for a, b, own in zip(words.first[:-1], words.first[1:], names):
                     counts.append(int(b - a))
-                    spans.append([{"start": s, "end": e} for s, e in zip(edges[::2], edges[1::2])])
+                    spans.append([{"start": s, "end": e} for s, e in _spans(hit[a:b])])
                     found.append(sorted(own))
             kind = pa.list_(pa.struct([("start", pa.int64()), ("end", pa.int64())]))
             yield pa.RecordBatch.from_arrays(
@@ -185,4 +198,29 @@ def find_benchmark_words(docs: DataFrame, benchmark: DataFrame, size: int = PHRA
             )
 
     schema = "doc_id long, n_words long, spans array<struct<start:long,end:long>>, items array<string>"
-    return docs.select("doc_id", "text").mapInArrow(search, schema)
+    return docs.select("doc_id", "text").mapInArrow(run, schema)
+
+
+def remove_benchmark_words(docs: DataFrame, benchmark: DataFrame, size: int = PHRASE_WORDS) -> DataFrame:
+    """``docs`` with the covered words, and what stands between them, taken out of
+    ``text``; a space takes their place.  Other columns and texts stay as they are."""
+    blocks, place = _blocks(benchmark, size), docs.columns.index("text")
+
+    def run(batches):
+        for batch in batches:
+            texts = batch.column(place).to_pylist()
+            for lo, _, words in word_blocks(batch.column(place), PLAIN_WORDS):
+                hit, _ = _search(words, blocks)
+                for i in np.flatnonzero(np.add.reduceat(np.r_[hit, False], words.first[:-1]) * (np.diff(words.first) > 0)).tolist():
+                    a, b = words.first[i], words.first[i + 1]
+                    raw, at, kept = texts[lo + i].encode(), 0, []
+                    origin = words.text_starts[i]
+                    for s, e in _spans(hit[a:b]):
+                        kept.append(raw[at : words.starts[a + s] - origin])
+                        at = words.ends[a + e - 1] - origin
+                    texts[lo + i] = b" ".join([*kept, raw[at:]]).decode()
+            columns = batch.columns
+            columns[place] = pa.array(texts, batch.schema.field(place).type)
+            yield pa.RecordBatch.from_arrays(columns, batch.schema.names)
+
+    return docs.mapInArrow(run, docs.schema)

@@ -72,14 +72,15 @@ PLAIN_WORDS = word_rule(bytes(b for b in range(128) if not chr(b).isalnum()), fo
 
 
 class Words(NamedTuple):
-    """Words of a block of texts: hashes, byte bounds in ``data``, and for text
-    ``i`` of the block its words ``first[i]:first[i + 1]``."""
+    """Words of a block of texts: hashes, byte bounds in ``data``, and for text ``i``
+    of the block its words ``first[i]:first[i + 1]`` and where it starts in ``data``."""
 
     hashes: np.ndarray
     first: np.ndarray
     starts: np.ndarray
     ends: np.ndarray
     data: np.ndarray
+    text_starts: np.ndarray
 
 
 def text_bytes(column: pa.Array) -> tuple[np.ndarray, np.ndarray]:
@@ -120,7 +121,7 @@ def words_of(data: np.ndarray, offsets: np.ndarray, rule: WordRule) -> Words:
     sums = np.zeros(n + 1, U64)
     np.cumsum(rule.value[data] * up[:n], out=sums[1:])
     hashes = mix((sums[ends] - sums[starts]) * down[starts] + (ends - starts).astype(U64))
-    return Words(hashes, np.searchsorted(starts, offsets), starts, ends, data)
+    return Words(hashes, np.searchsorted(starts, offsets), starts, ends, data, offsets)
 
 
 def word_blocks(column: pa.Array, rule: WordRule) -> Iterator[tuple[int, int, Words]]:

@@ -6,7 +6,7 @@ import os
 
 from pyspark.sql import Column, DataFrame, SparkSession, functions as F
 
-from logmetrics.llm import decontamination, lines, packing, passages, shingles
+from logmetrics.llm import decontamination, language, lines, packing, passages, shingles
 
 
 def _table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
@@ -52,3 +52,15 @@ def passage_removal(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Each document's size and digest without the passages that earlier documents have."""
     found = passages.remove_known_passages(_table(spark, tables_dir, "documents"))
     return found.select("doc_id", "n_words", "n_removed", _hex_sha256(F.col("kept")).alias("kept_sha256"))
+
+
+def _held_out() -> Column:
+    """A fifth of the documents, by their id: they teach nothing and measure accuracy."""
+    return F.crc32(F.col("doc_id").cast("string")) % 5 == 0
+
+
+def document_languages(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The language of each document, learned from the labelled ones that are not held out."""
+    docs = _table(spark, tables_dir, "documents")
+    found = language.predict_language(docs, language.train_language_model(docs.where(~_held_out())))
+    return found.select("doc_id", _held_out().alias("held_out"), "lang_pred", "score")
