@@ -43,6 +43,8 @@ def known_windows(docs: DataFrame, size: int = WINDOW_WORDS) -> DataFrame:
     def flush(keys, owners):
         # the task's first holder of a window asks the window's block; for later holders the task knows the answer
         keys, owners, found, finders = _runs(np.concatenate(keys), np.concatenate(owners))
+        order = np.argsort(owners, kind="stable")  # runs of one owner compress well
+        keys, owners = keys[order], owners[order]
         for batch in pack(keys % np.uint64(buckets), owners=owners, keys=keys):
             yield labelled(batch, False)
         for batch in pack(finders % buckets, owners=finders, keys=found):

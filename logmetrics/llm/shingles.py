@@ -175,6 +175,7 @@ def linked_in_block(table: pa.Table) -> pa.Table:
         part[owner[a:b], word[a:b] - lo] = 1
         common += part @ part.T
     similar = 100 * common >= SIMILAR * (sizes[:, None] + sizes[None, :] - common)
+    np.fill_diagonal(similar, True)
     label = np.arange(len(sets))
     while True:
         new = np.where(similar, label[None, :], len(sets)).min(1)
