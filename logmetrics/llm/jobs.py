@@ -6,7 +6,18 @@ import os
 
 from pyspark.sql import Column, DataFrame, SparkSession, functions as F
 
-from logmetrics.llm import decontamination, language, lines, packing, passages, shingles
+from logmetrics.llm import (
+    decontamination,
+    embeddings,
+    language,
+    lines,
+    packing,
+    passages,
+    quality,
+    secret_scan,
+    shingles,
+    toxicity,
+)
 
 
 def _table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
@@ -64,3 +75,37 @@ def document_languages(spark: SparkSession, tables_dir: str) -> DataFrame:
     docs = _table(spark, tables_dir, "documents")
     found = language.predict_language(docs, language.train_language_model(docs.where(~_held_out())))
     return found.select("doc_id", _held_out().alias("held_out"), "lang_pred", "score")
+
+
+def document_secrets(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Credentials in each document: counts and spans, plain and under encodings."""
+    found = secret_scan.scan_documents(_table(spark, tables_dir, "documents"))
+    spans = lambda c: F.array_join(F.transform(c, lambda s: F.concat_ws(":", s["kind"], s["start"], s["end"])), ",")
+    count = lambda kind: F.size(F.filter("plain", lambda s: s["kind"] == kind)).cast("long").alias(f"n_{kind}")
+    counts = [count(kind) for kind in secret_scan.KINDS]
+    return found.select("doc_id", *counts, _hex_sha256(spans("plain")).alias("base_sha256"), spans("all").alias("spans"))
+
+
+def vector_near_duplicates(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Links between vectors with a cosine of 0.9 or more; one vector of each group is kept."""
+    found = embeddings.near_duplicates(_table(spark, tables_dir, "embeddings"))
+    return found.withColumn("kept", F.col("vec_id") == F.col("component_id"))
+
+
+def document_quality(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How likely each document is of good quality, and whether to keep it."""
+    docs = _table(spark, tables_dir, "documents")
+    found = quality.score_quality(docs, quality.train_quality(docs, _table(spark, tables_dir, "labels")))
+    return found.withColumn("keep", F.coalesce(F.col("score") >= 0.5, F.lit(True)))
+
+
+def document_toxicity(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How likely each document is toxic, and toxic and of low quality at once."""
+    docs, labels = _table(spark, tables_dir, "documents"), _table(spark, tables_dir, "labels")
+    junk = ((F.col("toxic") == 1) & (F.col("quality") == 0)).cast("int")
+    categories = ["toxic", "toxic_junk"]
+    chain = toxicity.train_chain(docs, labels.select("doc_id", "toxic", junk.alias("toxic_junk")), categories)
+    found = toxicity.score_toxicity(docs, chain, categories)
+    return found.select(
+        "doc_id", (F.col("toxic") >= 0.5).alias("toxic"), F.col("toxic").alias("p_toxic"), F.col("toxic_junk").alias("p_toxic_junk")
+    )
