@@ -15,7 +15,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, functions as F
 
 KEYS_PER_BUCKET = 1_000_000
-KEYS_PER_PACK = 4_000_000
+KEYS_PER_PACK = 1_500_000
 
 
 def bucket_count(docs: DataFrame, keys_per_byte: float) -> int:

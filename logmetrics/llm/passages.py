@@ -32,10 +32,9 @@ def _runs(keys: np.ndarray, owners: np.ndarray) -> tuple[np.ndarray, np.ndarray,
     return keys[new_key], owners[new_key], keys[later], owners[later]
 
 
-def known_windows(docs: DataFrame, size: int = WINDOW_WORDS) -> DataFrame:
-    """(doc_id, keys): hashes of the document's windows that start in a document
-    with a smaller doc_id, in one or more rows per document."""
-    buckets = bucket_count(docs, 0.17)
+def known_windows(docs: DataFrame, size: int, buckets: int) -> DataFrame:
+    """Hashes of the windows that also start in a document with a smaller doc_id, packed
+    with the documents they are in; the bucket is doc_id modulo ``buckets``."""
 
     def labelled(batch, known):
         return pa.RecordBatch.from_arrays([*batch.columns, pa.array([known] * len(batch))], [*batch.schema.names, "known"])
@@ -72,14 +71,11 @@ def known_windows(docs: DataFrame, size: int = WINDOW_WORDS) -> DataFrame:
         done = unpack(table.filter(pa.array(known)), owners=np.int64, keys=np.uint64)
         finders, found = np.r_[finders, done[0]], np.r_[found, done[1]]
         order = np.argsort(finders, kind="stable")
-        finders, found = finders[order], found[order]
-        bounds = np.flatnonzero(np.r_[True, finders[1:] != finders[:-1], True]) if len(finders) else np.zeros(1, int)
-        return pa.table(
-            {"doc_id": pa.array(finders[bounds[:-1]]), "keys": pa.array([found[a:b].tobytes() for a, b in zip(bounds[:-1], bounds[1:])], pa.binary())}
-        )
+        return pa.Table.from_batches(pack(finders[order] % buckets, owners=finders[order], keys=found[order]), home)
 
+    home = pa.schema([("bucket", pa.int32()), ("owners", pa.binary()), ("keys", pa.binary())])
     packed = docs.select("doc_id", "text").mapInArrow(emit, packed_schema("owners", "keys") + ", known boolean")
-    return packed.groupBy("bucket").applyInArrow(answer, "doc_id long, keys binary")
+    return packed.groupBy("bucket").applyInArrow(answer, packed_schema("owners", "keys"))
 
 
 def factors(known: np.ndarray, size: int) -> list[tuple[int, int]]:
@@ -103,35 +99,33 @@ def remove_known_passages(docs: DataFrame, size: int = WINDOW_WORDS) -> DataFram
     the one with the smallest doc_id keeps its text, and rows that repeat a doc_id
     do not count as earlier.  An empty table gives no rows.
     """
-    found = known_windows(docs, size).groupBy("doc_id").agg(F.collect_list("keys").alias("keys"))
-    both = docs.select("doc_id", "text").join(found, "doc_id", "left")
+    buckets = bucket_count(docs, 0.17)
 
-    def parse(batches):
-        for batch in batches:
-            known = batch.column(2).to_pylist()
-            counts, removed, kept = [], [], []
-            for lo, hi, words in word_blocks(batch.column(1), SPACED_WORDS):
-                sums = None
-                data = words.data.tobytes()
-                for i in range(lo, hi):
-                    a, b = int(words.first[i - lo]), int(words.first[i - lo + 1])
-                    texts = data[words.starts[a] : words.ends[b - 1]].split() if b > a else []
+    def parse(texts: pa.Table, found: pa.Table) -> pa.Table:
+        owners, keys = unpack(found, owners=np.int64, keys=np.uint64)
+        order = np.argsort(owners, kind="stable")
+        owners, keys = owners[order], keys[order]
+        ids, counts, removed, kept = np.array(texts.column("doc_id"), np.int64), [], [], []
+        known = np.stack([np.searchsorted(owners, ids, side) for side in ("left", "right")], 1).tolist()
+        for chunk in texts.column("text").chunks:
+            for _, _, words in word_blocks(chunk, SPACED_WORDS):
+                sums, data = prefix_sums(words.hashes), words.data.tobytes()
+                for a, b in zip(words.first[:-1].tolist(), words.first[1:].tolist()):
+                    rest = data[words.starts[a] : words.ends[b - 1]].split() if b > a else []
+                    lo, hi = known[len(counts)]
                     gone = 0
-                    if known[i]:
-                        sums = prefix_sums(words.hashes) if sums is None else sums
+                    if hi > lo:
                         at = np.arange(a, b - size + 1)
-                        hit = np.isin(sequence_hash(sums, at, at + size), np.frombuffer(b"".join(known[i]), np.uint64))
                         keep = np.ones(b - a, bool)
-                        for s, e in factors(hit, size):
+                        for s, e in factors(np.isin(sequence_hash(sums, at, at + size), keys[lo:hi]), size):
                             keep[s:e] = False
                         gone = int((~keep).sum())
-                        texts = compress(texts, keep.tolist())
+                        rest = compress(rest, keep.tolist())
                     counts.append(b - a)
                     removed.append(gone)
-                    kept.append(b" ".join(texts).decode())
-            yield pa.RecordBatch.from_arrays(
-                [batch.column(0), pa.array(counts, pa.int64()), pa.array(removed, pa.int64()), pa.array(kept, pa.string())],
-                ["doc_id", "n_words", "n_removed", "kept"],
-            )
+                    kept.append(b" ".join(rest).decode())
+        return pa.table({"doc_id": ids, "n_words": pa.array(counts, pa.int64()), "n_removed": pa.array(removed, pa.int64()), "kept": pa.array(kept, pa.string())})
 
-    return both.mapInArrow(parse, "doc_id long, n_words long, n_removed long, kept string")
+    texts = docs.select("doc_id", "text", F.pmod("doc_id", F.lit(buckets)).cast("int").alias("bucket")).groupBy("bucket")
+    found = known_windows(docs, size, buckets).groupBy("bucket")
+    return texts.cogroup(found).applyInArrow(parse, "doc_id long, n_words long, n_removed long, kept string")
