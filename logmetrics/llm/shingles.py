@@ -6,8 +6,10 @@ of the larger one they must agree on more segments than the differences can touc
 Each set is indexed by a subset of its segments only.  Full segments come first in
 the order that all sets share, since they rarely agree by chance and cost the
 least to compare; a set may then leave out its most frequent segments, because it
-has indexed some to spare.  Pairs of a rare segment are verified one by one.  Sets
-that only frequent segments bring together are compared in blocks.
+has indexed some to spare.  Pairs that share a rare segment must also pass a sketch,
+which bounds their difference from below.  What remains is verified on the whole
+texts: sets that frequent segments or a closest partner bring together form groups,
+compared in blocks, and pairs between groups are compared by themselves.
 """
 
 from __future__ import annotations
@@ -29,6 +31,8 @@ SIMILAR = 80
 RARE = 12
 BLOCK_SETS = 400
 BLOCK_SHINGLES = 400_000
+SHELF_SETS = 2_000
+SKETCH_BINS = 128
 
 
 def shingle_sets(column: pa.Array, size: int = SHINGLE_WORDS) -> Iterator[np.ndarray]:
@@ -54,16 +58,25 @@ def set_id(shingles: np.ndarray) -> int:
     return int(mix(np.array([mix(shingles).sum(dtype=np.uint64)], np.uint64) + np.uint64(len(shingles))).astype(np.int64)[0])
 
 
+def sketch(shingles: np.ndarray) -> bytes:
+    """How many shingles fall in each of a few bins (255 stands for more): two sets
+    differ in at least as many shingles as their sketches differ in sum."""
+    return np.minimum(np.bincount((shingles & np.uint64(SKETCH_BINS - 1)).astype(np.int64), minlength=SKETCH_BINS), 255).astype(np.uint8).tobytes()
+
+
 def set_profiles(docs: DataFrame) -> DataFrame:
-    """(doc_id, n_shingles, set_id) of every document."""
+    """(doc_id, n_shingles, set_id, sketch) of every document."""
 
     def run(batches):
         for batch in batches:
-            sets = [(len(s), set_id(s)) for s in shingle_sets(batch.column(1))]
-            sizes, ids = zip(*sets) if sets else ((), ())
-            yield pa.RecordBatch.from_arrays([batch.column(0), pa.array(sizes, pa.int64()), pa.array(ids, pa.int64())], ["doc_id", "n_shingles", "set_id"])
+            sets = [(len(s), set_id(s), sketch(s)) for s in shingle_sets(batch.column(1))]
+            sizes, ids, sketches = zip(*sets) if sets else ((), (), ())
+            yield pa.RecordBatch.from_arrays(
+                [batch.column(0), pa.array(sizes, pa.int64()), pa.array(ids, pa.int64()), pa.array(sketches, pa.binary())],
+                ["doc_id", "n_shingles", "set_id", "sketch"],
+            )
 
-    return docs.select("doc_id", "text").mapInArrow(run, "doc_id long, n_shingles long, set_id long")
+    return docs.select("doc_id", "text").mapInArrow(run, "doc_id long, n_shingles long, set_id long, sketch binary")
 
 
 def _bands() -> Iterator[int]:
@@ -158,20 +171,37 @@ def _shared_segments(docs: DataFrame) -> DataFrame:
     return packed.groupBy("bucket").applyInArrow(match, "a long, b long, frequency long, spare int")
 
 
-def linked_in_block(table: pa.Table) -> pa.Table:
-    """Links that connect all similar sets of a block: (a, b) from each set to the first of its group."""
-    ids, sets = np.array(table.column("doc"), np.int64), table.column("shingles").to_pylist()
+def _close(pairs: DataFrame, sets: DataFrame) -> DataFrame:
+    """(a, b, apart): the pairs whose sketches allow them to be similar."""
+
+    def run(batches):
+        for batch in batches:
+            if not len(batch):
+                continue
+            x, y = (np.frombuffer(b"".join(batch.column(k).to_pylist()), np.uint8).reshape(len(batch), -1).astype(np.int16) for k in (2, 3))
+            apart = np.abs(x - y).sum(1, dtype=np.int64)
+            most = np.array(batch.column(4)) * (100 - SIMILAR) // (100 + SIMILAR)
+            close = pa.array(apart <= most)
+            yield pa.RecordBatch.from_arrays([batch.column(0), batch.column(1), pa.array(apart)], ["a", "b", "apart"]).filter(close)
+
+    side = lambda x: sets.select(F.col("set_id").alias(x), F.col("sketch").alias(f"sketch_{x}"), F.col("n").alias(f"n_{x}"))
+    both = pairs.join(side("a"), "a").join(side("b"), "b").select("a", "b", "sketch_a", "sketch_b", (F.col("n_a") + F.col("n_b")).alias("n"))
+    return both.mapInArrow(run, "a long, b long, apart long")
+
+
+def linked_sets(sets: list[np.ndarray]) -> np.ndarray:
+    """For each set the first one that links of similar sets reach."""
     sizes = np.array([len(s) for s in sets])
     owner = np.repeat(np.arange(len(sets)), sizes)
-    _, word, count = np.unique(np.concatenate([np.array(s, np.int64) for s in sets]), return_inverse=True, return_counts=True)
-    common = np.zeros((len(sets), len(sets)), np.float32)
-    shared = np.cumsum(count > 1) - 1
-    owner, word = owner[count[word] > 1], shared[word[count[word] > 1]]
+    _, word, count = np.unique(np.concatenate(sets), return_inverse=True, return_counts=True)
+    shared = count[word] > 1
+    owner, word = owner[shared], (np.cumsum(count > 1) - 1)[word[shared]]
     order = np.argsort(word, kind="stable")
     owner, word = owner[order], word[order]
+    common = np.zeros((len(sets), len(sets)), np.float32)
     for lo in range(0, int(word[-1]) + 1 if len(word) else 0, 2048):
         a, b = np.searchsorted(word, (lo, lo + 2048))
-        part = np.zeros((len(sets), 2048), np.float32)
+        part = np.zeros((len(sets), min(2048, int(word[-1]) + 1 - lo)), np.float32)
         part[owner[a:b], word[a:b] - lo] = 1
         common += part @ part.T
     similar = 100 * common >= SIMILAR * (sizes[:, None] + sizes[None, :] - common)
@@ -180,9 +210,36 @@ def linked_in_block(table: pa.Table) -> pa.Table:
     while True:
         new = np.where(similar, label[None, :], len(sets)).min(1)
         if (new == label).all():
-            break
+            return label
         label = new
-    return pa.table({"a": ids[label != np.arange(len(ids))], "b": ids[label[label != np.arange(len(ids))]]})
+
+
+def _links(docs: DataFrame, members: DataFrame) -> DataFrame:
+    """(a, b): links that connect the similar documents of each group; ``members`` has
+    group, doc and the number of shingles n, and a document may be in several groups."""
+    sizes = members.groupBy("group").agg(F.count("*").alias("count"), F.sum("n").alias("size"))
+    parts = F.ceil(F.greatest(F.col("count") / BLOCK_SETS, F.col("size") / BLOCK_SHINGLES)).cast("int")
+    split = members.join(sizes.select("group", parts.alias("parts")), "group")
+    split = split.withColumn("own", F.pmod(F.xxhash64("doc"), "parts").cast("int"))
+    dealt = split.withColumn("other", F.explode(F.sequence(F.lit(0), F.col("parts") - 1)))
+    dealt = cut(dealt.select("doc", F.xxhash64("group", F.least("own", "other"), F.greatest("own", "other")).alias("block")))
+    shelves = dealt.count() // SHELF_SETS + int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+
+    def compare(table: pa.Table) -> pa.Table:
+        table = table.combine_chunks()
+        ids, block = np.array(table.column("doc"), np.int64), np.array(table.column("block"), np.int64)
+        sets = [s for chunk in table.column("text").chunks for s in shingle_sets(chunk)]
+        order = np.lexsort((ids, block))
+        a, b = [], []
+        for rows in np.split(order, np.flatnonzero(np.diff(block[order])) + 1):
+            label = linked_sets([sets[i] for i in rows])
+            linked = label != np.arange(len(rows))
+            a.append(ids[rows[linked]])
+            b.append(ids[rows[label[linked]]])
+        return pa.table({"a": np.concatenate(a), "b": np.concatenate(b)})
+
+    texts = docs.select(F.col("doc_id").alias("doc"), "text").join(dealt, "doc")
+    return texts.withColumn("shelf", F.pmod("block", F.lit(shelves))).groupBy("shelf").applyInArrow(compare, "a long, b long")
 
 
 def similar_documents(docs: DataFrame) -> DataFrame:
@@ -194,44 +251,28 @@ def similar_documents(docs: DataFrame) -> DataFrame:
     paired.  An empty table gives no rows.
     """
     profiles = cut(set_profiles(docs))
-    sets = profiles.where("n_shingles > 0").groupBy("set_id").agg(F.min("doc_id").alias("doc"))
+    sets = profiles.where("n_shingles > 0").groupBy("set_id").agg(F.min("doc_id").alias("doc"), F.first("n_shingles").alias("n"), F.first("sketch").alias("sketch"))
+    sets = cut(sets)
     shared = cut(_shared_segments(docs))
-    pairs = shared.where("frequency = 0").select("a", "b").distinct()
+    close = cut(_close(shared.where("frequency = 0").select("a", "b").distinct(), sets))
+    both = close.union(close.select("b", "a", "apart"))
+    closest = both.groupBy("a").agg(F.min(F.struct("apart", "b")).alias("best")).select("a", F.col("best.b").alias("b"))
 
     # frequent segments: leave out as many as the set has spare, the most frequent first
     order = Window.partitionBy("a", "spare").orderBy(F.desc("frequency"), "b")
     often = shared.where("frequency > 0").withColumn("nth", F.row_number().over(order)).where("nth > floor(spare / 2)").select("a", "b")
     heads = often.groupBy("b").agg(F.min("a").alias("head"))
-    groups = connected_components(often.join(heads, "b").select("a", F.col("head").alias("b"))).withColumnRenamed("node", "set_id")
-
-    needed = pairs.select(F.col("a").alias("set_id")).union(pairs.select("b")).union(groups.select("set_id")).distinct()
-    texts = docs.select(F.col("doc_id").alias("doc"), "text").join(sets.join(needed, "set_id"), "doc").select("doc", "text", "set_id")
+    groups = connected_components(closest.union(often.join(heads, "b").select("a", "head")))
 
-    def read(batches):
-        for batch in batches:
-            found = pa.array([s.astype(np.int64) for s in shingle_sets(batch.column(1))], pa.list_(pa.int64()))
-            yield pa.RecordBatch.from_arrays([batch.column(0), batch.column(2), found], ["doc", "set_id", "shingles"])
-
-    known = cut(texts.mapInArrow(read, "doc long, set_id long, shingles array<long>"))
-    side = lambda x: known.select(F.col("set_id").alias(x), F.col("doc").alias(f"doc_{x}"), F.col("shingles").alias(f"set_{x}"))
-    common = F.size(F.array_intersect("set_a", "set_b"))
-    one_by_one = (
-        pairs.join(side("a"), "a").join(side("b"), "b").withColumn("common", common)
-        .where(100 * F.col("common") >= SIMILAR * (F.size("set_a") + F.size("set_b") - F.col("common")))
-        .select(F.col("doc_a").alias("a"), F.col("doc_b").alias("b"))
+    side = lambda x: groups.select(F.col("node").alias(x), F.col("component").alias(f"group_{x}"))
+    between = close.join(side("a"), "a").join(side("b"), "b").where("group_a <> group_b")
+    pair = F.struct("a", "b")
+    members = groups.select(F.struct(F.col("component").alias("a"), F.lit(None).cast("long").alias("b")).alias("group"), F.col("node").alias("set_id")).union(
+        between.select(pair, F.explode(F.array("a", "b")))
     )
-
-    members = known.join(groups, "set_id").select("component", "doc", "shingles")
-    sizes = members.groupBy("component").agg(F.count("*").alias("n"), F.sum(F.size("shingles")).alias("size"))
-    parts = F.ceil(F.greatest(F.col("n") / BLOCK_SETS, F.col("size") / BLOCK_SHINGLES)).cast("int")
-    split = members.join(sizes.select("component", parts.alias("parts")), "component")
-    split = split.withColumn("own", F.pmod(F.xxhash64("doc"), F.col("parts")).cast("int"))
-    dealt = split.withColumn("other", F.explode(F.sequence(F.lit(0), F.col("parts") - 1)))
-    dealt = dealt.select("component", F.least("own", "other").alias("i"), F.greatest("own", "other").alias("j"), "doc", "shingles")
-    in_blocks = dealt.groupBy("component", "i", "j").applyInArrow(linked_in_block, "a long, b long")
-
-    components = connected_components(one_by_one.union(in_blocks)).withColumnRenamed("node", "doc")
-    found = sets.join(components, "doc", "left").select("set_id", F.coalesce("component", "doc").alias("component_id"))
-    return profiles.join(found, "set_id", "left").select(
+    components = connected_components(_links(docs, members.join(sets.select("set_id", "doc", "n"), "set_id").select("group", "doc", "n")))
+    components = components.withColumnRenamed("node", "doc")
+    found = sets.select("set_id", "doc").join(components, "doc", "left").select("set_id", F.coalesce("component", "doc").alias("component_id"))
+    return profiles.select("doc_id", "n_shingles", "set_id").join(found, "set_id", "left").select(
         "doc_id", "n_shingles", F.when(F.col("n_shingles") > 0, F.col("component_id")).otherwise(F.col("doc_id")).alias("component_id")
     )
