@@ -238,7 +238,8 @@ def _links(docs: DataFrame, members: DataFrame) -> DataFrame:
             b.append(ids[rows[label[linked]]])
         return pa.table({"a": np.concatenate(a), "b": np.concatenate(b)})
 
-    texts = docs.select(F.col("doc_id").alias("doc"), "text").join(dealt, "doc")
+    # members grow with the corpus, so they are never sent to every task
+    texts = docs.select(F.col("doc_id").alias("doc"), "text").join(dealt.hint("merge"), "doc")
     return texts.withColumn("shelf", F.pmod("block", F.lit(shelves))).groupBy("shelf").applyInArrow(compare, "a long, b long")
 
 
