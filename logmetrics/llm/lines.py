@@ -181,7 +181,7 @@ def repeated_lines(docs: DataFrame) -> DataFrame:
     copies = lines.select("doc_id", "line_no", "line_hash").join(first.select("line_hash", "first"), "line_hash")
     exact = copies.where(F.struct("doc_id", "line_no") > F.col("first")).select("doc_id", "line_no")
     removed = exact.union(near_repeats(docs, candidates)).groupBy("doc_id").agg(F.sort_array(F.collect_set("line_no")).alias("removed"))
-    sizes = docs.select("doc_id", F.when(F.length("text") > 0, F.length("text") - F.length(F.translate("text", "\n", "")) + 1).otherwise(0).cast("long").alias("n_lines"))
+    sizes = docs.select("doc_id", F.when(F.length("text") > 0, F.octet_length("text") - F.octet_length(F.replace("text", F.lit("\n"), F.lit(""))) + 1).otherwise(0).cast("long").alias("n_lines"))
     return sizes.join(removed, "doc_id", "left").select("doc_id", "n_lines", F.coalesce("removed", F.array().cast("array<int>")).alias("removed"))
 
 

@@ -28,7 +28,7 @@ CAPACITY = 4096
 END_ID = 1
 PRICING_ROUNDS = 40
 RANK_GROUP = 100_000
-WORDS_KEPT = 400_000
+WORDS_KEPT = 1_000_000
 _BREAK = "<|startoftext|>"
 _known: dict[int, bytes] = {}
 _loaded: dict[str, object] = {}
@@ -54,9 +54,10 @@ def _encode_words(tokenizer, words: list[str]) -> list[bytes]:
     plain = [i for i, w in enumerate(words) if _BREAK not in w]
     out = [b""] * len(words)
     mark = tokenizer.token_to_id(_BREAK)
-    for lo in range(0, len(plain), 1000):
-        some = plain[lo : lo + 1000]
-        ids = np.array(tokenizer.encode(_BREAK.join(words[i] for i in some), add_special_tokens=False).ids, "<u4")
+    groups = [plain[lo : lo + 1000] for lo in range(0, len(plain), 1000)]
+    encoded = tokenizer.encode_batch_fast([_BREAK.join(words[i] for i in some) for some in groups], add_special_tokens=False)
+    for some, one in zip(groups, encoded):
+        ids = np.array(one.ids, "<u4")
         cuts = np.r_[-1, np.flatnonzero(ids == mark), len(ids)]
         for i, a, b in zip(some, cuts[:-1] + 1, cuts[1:]):
             out[i] = ids[a:b].tobytes()
