@@ -50,16 +50,24 @@ def log_records(
     marker: str = MARKER,
     timed: bool = True,
     extra: Sequence[str] = ("arrival_ts",),
+    containing: str = "",
+    where: Column | None = None,
 ) -> DataFrame:
     """Distinct log-line records with the chosen text fields.
 
+    ``where`` tests the fields before copies are collapsed, so only records that
+    pass are shuffled; ``containing`` is a text that all their lines hold, which
+    spares the others the parse.  Copies are equal, so the result is the same.
+
     With ``timed`` the records also carry ``event_time`` and those without a
     valid time are left out; otherwise time is not checked."""
     body = _body(strip, marker)
     wanted = list(dict.fromkeys([*fields, *(["t"] if timed else [])]))
-    df = raw.filter(is_log_line(F.col("line"), marker)).select(
+    df = raw.filter(is_log_line(F.col("line"), marker) & F.col("line").contains(containing)).select(
         *RECORD_KEY, *extra, *[kv_field(body, f).alias(f) for f in wanted]
     )
+    if where is not None:
+        df = df.filter(where)
     if not timed:
         return distinct_records(df)
     # The time test runs after de-duplication: there it reads an aggregate
@@ -70,9 +78,9 @@ def log_records(
 
 
 def classify_log_records(
-    raw: DataFrame, fields: Sequence[str], *, strip: bool = False, marker: str = MARKER
+    raw: DataFrame, fields: Sequence[str], *, strip: bool = False, marker: str = MARKER, rejected: bool = False
 ) -> DataFrame:
-    """Every distinct record with its fields, ``event_time`` and a ``reason``:
+    """Every distinct record, or every rejected one, with its fields, ``event_time`` and a ``reason``:
     null when parsed, else ``blank``, ``no_marker``, ``missing_time`` or
     ``bad_time``.  The line is kept for the quarantine table."""
     line = F.col("line")
@@ -89,7 +97,8 @@ def classify_log_records(
         .when(F.col("t").isNull(), F.lit("missing_time"))
         .when(F.col("event_time").isNull(), F.lit("bad_time"))
     )
-    return distinct_records(df.withColumn("reason", reason))
+    df = df.withColumn("reason", reason)
+    return distinct_records(df.filter(F.col("reason").isNotNull()) if rejected else df)
 
 
 def log_fields_table(raw: DataFrame, fields: Sequence[str], *, strip: bool = False) -> DataFrame:
@@ -100,8 +109,7 @@ def log_fields_table(raw: DataFrame, fields: Sequence[str], *, strip: bool = Fal
 def log_rejects(raw: DataFrame, fields: Sequence[str], *, strip: bool = False) -> DataFrame:
     """Quarantine rows: records that are not log lines or lack a valid time."""
     return (
-        classify_log_records(raw, fields, strip=strip)
-        .filter(F.col("reason").isNotNull())
+        classify_log_records(raw, fields, strip=strip, rejected=True)
         .select(*RECORD_KEY, "arrival_ts", "reason", "line")
     )
 

@@ -27,6 +27,12 @@ def _timed(spark: SparkSession, tables_dir: str, fields) -> DataFrame:
     return log_records(_raw(spark, tables_dir), fields, strip=True, extra=())
 
 
+def _timeouts(spark: SparkSession, tables_dir: str, fields) -> DataFrame:
+    """Timed lines that name algorithms, found before anything is shuffled."""
+    raw = _raw(spark, tables_dir)
+    return log_records(raw, fields, strip=True, extra=(), containing="algorithms=", where=F.col("algorithms").isNotNull())
+
+
 def method_log_fields(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Typed fields of method log lines (after their prefix) with a valid time."""
     return log_fields_table(_raw(spark, tables_dir), METHOD_FIELDS, strip=True)
@@ -84,12 +90,12 @@ def method_daily_counters(spark: SparkSession, tables_dir: str, service: str = "
 
 def method_timeout_alerts(spark: SparkSession, tables_dir: str) -> DataFrame:
     """One alert per method line reporting an algorithm timeout."""
-    return A.timeout_alerts(_timed(spark, tables_dir, ["algorithms", "id", "err_msg"]))
+    return A.timeout_alerts(_timeouts(spark, tables_dir, ["algorithms", "id", "err_msg"]))
 
 
 def timeout_audit_rows(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Timeout lines as ten-column audit rows for the monitoring table."""
-    fields = _timed(spark, tables_dir, ["t", "algorithms", "id", "err_msg", "s", "r", "method"]).filter(F.col("algorithms").isNotNull())
+    fields = _timeouts(spark, tables_dir, ["t", "algorithms", "id", "err_msg", "s", "r", "method"])
     return fields.select(
         *RECORD_KEY,
         F.col("t").alias("time"),

@@ -216,7 +216,7 @@ def rpc_daily_counters(spark: SparkSession, tables_dir: str, service: str = "svc
 # -- alerts --------------------------------------------------------------------
 
 def error_alerts_of(raw: DataFrame, err_no: str = "500") -> DataFrame:
-    fields = log_records(raw, [*WCM, "logid", "s", "err_no", "msg", "hostname"], extra=())
+    fields = log_records(raw, [*WCM, "logid", "s", "err_no", "msg", "hostname"], extra=(), containing=f"err_no={err_no}", where=A.is_error(err_no))
     return A.error_alerts(fields, err_no)
 
 

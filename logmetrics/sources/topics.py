@@ -35,20 +35,9 @@ def table_path(tables_dir: str, name: str) -> str:
     return f"{tables_dir.rstrip('/')}/{name}.parquet"
 
 
-def spread(df: DataFrame, min_partitions: int | None = None) -> DataFrame:
-    """Spread a scan that arrives in fewer splits than the cluster has cores
-    (a small table written as one row group) so per-row parsing runs in
-    parallel.  Large inputs already have many splits and pass unchanged."""
-    n = min_partitions or df.sparkSession.sparkContext.defaultParallelism
-    if df.rdd.getNumPartitions() < n:
-        return df.repartition(n)
-    return df
-
-
-def read_table(spark: SparkSession, tables_dir: str, name: str, spread_out: bool = True) -> DataFrame:
+def read_table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
     """Read one Parquet table of a tables folder."""
-    df = spark.read.parquet(table_path(tables_dir, name))
-    return spread(df) if spread_out else df
+    return spark.read.parquet(table_path(tables_dir, name))
 
 
 def read_topic_table(spark: SparkSession, path: str) -> DataFrame:
@@ -76,12 +65,14 @@ def kafka_offsets_json(
 
     ``partitions`` gives each topic's partition count, since the source needs
     every partition named; listed partitions start at their offset and the
-    others at ``default`` (Kafka's -2 for earliest, -1 for latest)."""
+    others at ``default`` (Kafka's -2 for earliest, -1 for latest).  A start for
+    a topic or partition that ``partitions`` does not have is an error."""
     fallback = -2 if default == "earliest" else -1
     out = {t: {str(p): fallback for p in range(n)} for t, n in partitions.items()}
     for (topic, part), off in starts.items():
-        if topic in out:
-            out[topic][str(part)] = int(off)
+        if str(part) not in out.get(topic, {}):
+            raise ValueError(f"start offset for unknown partition {part} of topic {topic!r}")
+        out[topic][str(part)] = int(off)
     return json.dumps(out)
 
 

@@ -21,12 +21,11 @@ from collections.abc import Callable, Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
-from pyspark.sql.utils import AnalysisException
 
 from logmetrics.operators import alerts as A
 from logmetrics.sinks.counters import CounterTable
 from logmetrics.sinks.outbox import append_outbox
-from logmetrics.sources.topics import RECORD_KEY
+from logmetrics.streaming.offsets import OffsetLedger
 
 
 def _write_batch_partition(df: DataFrame, path: str, batch_id: int) -> None:
@@ -39,11 +38,24 @@ def _write_batch_partition(df: DataFrame, path: str, batch_id: int) -> None:
     )
 
 
-def dedup_stream(records: DataFrame, delay: str = "1 hour") -> DataFrame:
-    """Drop replayed copies of a record in a stream.  Copies carry the same
-    arrival time, so state is kept only while the arrival watermark is within
-    ``delay`` of them."""
-    return records.withWatermark("arrival_ts", delay).dropDuplicatesWithinWatermark(RECORD_KEY)
+def run_batches(
+    lines: DataFrame, handle: Callable[[DataFrame, int], None], ledger_path: str, checkpoint: str, available_now: bool = True
+) -> StreamingQuery:
+    """Give ``handle`` each micro-batch of topic rows without the records that
+    earlier batches had."""
+    ledger = OffsetLedger(lines.sparkSession, ledger_path)
+
+    def process(batch: DataFrame, batch_id: int) -> None:
+        fresh = ledger.fresh(batch, batch_id).persist()
+        try:
+            handle(fresh, batch_id)
+            ledger.advance(fresh, batch_id)
+        finally:
+            fresh.unpersist()
+
+    writer = lines.writeStream.foreachBatch(process).option("checkpointLocation", checkpoint)
+    writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="1 minute")
+    return writer.start()
 
 
 class ExactWatermarkMonitor:
@@ -73,20 +85,16 @@ class ExactWatermarkMonitor:
     def maxima_path(self) -> str:
         return f"{self.root}/batch_max"
 
-    def _earlier_max(self, batch_id: int):
-        try:
-            m = self.spark.read.parquet(self.maxima_path)
-        except AnalysisException:
-            return None
-        row = m.filter(F.col("batch_id") < batch_id).agg(F.max("max_event_time")).first()
-        return row[0] if row else None
+    def _newest(self, batch_id: int):
+        """The largest event time up to and including a batch; each batch leaves one row."""
+        return self.spark.read.parquet(f"{self.maxima_path}/{batch_id}").first()[0] if batch_id >= 0 else None
 
     def process(self, batch: DataFrame, batch_id: int) -> tuple[object, object]:
         """Fold one micro-batch in; returns the watermarks before and after it."""
         from logmetrics.plans.rpc import with_lateness
 
         measures = self.measures_of(batch)
-        carried = self._earlier_max(batch_id)
+        carried = self._newest(batch_id - 1)
         marked = with_lateness(measures, self.delay, self.size, carried=carried)
         partial = (
             marked.filter(~F.col("late"))
@@ -99,10 +107,9 @@ class ExactWatermarkMonitor:
             )
         )
         _write_batch_partition(partial, self.partials_path, batch_id)
-        top = measures.agg(F.max("event_time").alias("max_event_time"))
-        _write_batch_partition(top, self.maxima_path, batch_id)
-        newest = self._earlier_max(batch_id + 1)
-        return carried, newest
+        top = F.greatest(F.max("event_time"), F.lit(carried).cast("timestamp")).alias("max_event_time")
+        measures.agg(top).write.mode("overwrite").parquet(f"{self.maxima_path}/{batch_id}")
+        return carried, self._newest(batch_id)
 
     def metrics(self) -> DataFrame:
         """Current metrics per window and key."""
@@ -152,39 +159,29 @@ def run_rpc_monitor(
     outbox = f"{out_root}/outbox"
 
     def handle(batch: DataFrame, batch_id: int) -> None:
-        batch = batch.persist()
-        try:
-            before, after = monitor.process(batch, batch_id)
-            counters.add(counter_increments_of(batch, service), batch_id)
-            thresholds = A.threshold_alerts(monitor.closed_between(before, after), WCM, limits)
-            append_outbox(A.rpc_outbox(error_alerts_of(batch), thresholds, recipients), outbox)
-        finally:
-            batch.unpersist()
+        before, after = monitor.process(batch, batch_id)
+        counters.add(counter_increments_of(batch, service), batch_id)
+        thresholds = A.threshold_alerts(monitor.closed_between(before, after), WCM, limits)
+        append_outbox(A.rpc_outbox(error_alerts_of(batch), thresholds, recipients), outbox)
 
-    writer = dedup_stream(lines).writeStream.foreachBatch(handle).option("checkpointLocation", checkpoint)
-    writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="1 minute")
-    return writer.start()
+    return run_batches(lines, handle, f"{out_root}/offsets", checkpoint, available_now)
 
 
 def run_endpoint_totals(lines: DataFrame, out_path: str, checkpoint: str, available_now: bool = True) -> StreamingQuery:
-    """Running call count per endpoint kept in streaming state; each batch
-    writes the keys it updated (update mode) into its own partition."""
+    """Call count per endpoint, kept by adding each batch's calls; a batch writes
+    its own partition of ``out_path``/calls."""
     from logmetrics.operators.logs import RPC_KEY_DEFAULTS, is_log_line, with_defaults
     from logmetrics.functions.kv import kv_field
 
-    recs = dedup_stream(lines).filter(is_log_line(F.col("line")))
-    keyed = with_defaults(recs.select(*[kv_field(F.col("line"), k).alias(k) for k in RPC_KEY_DEFAULTS]), RPC_KEY_DEFAULTS)
-    counts = keyed.groupBy(*RPC_KEY_DEFAULTS).agg(F.count(F.lit(1)).alias("calls"))
-
     def handle(batch: DataFrame, batch_id: int) -> None:
-        _write_batch_partition(batch, out_path, batch_id)
+        keys = [kv_field(F.col("line"), k).alias(k) for k in RPC_KEY_DEFAULTS]
+        keyed = with_defaults(batch.filter(is_log_line(F.col("line"))).select(*keys), RPC_KEY_DEFAULTS)
+        counts = keyed.groupBy(*RPC_KEY_DEFAULTS).agg(F.count(F.lit(1)).alias("calls"))
+        _write_batch_partition(counts, f"{out_path}/calls", batch_id)
 
-    writer = counts.writeStream.outputMode("update").foreachBatch(handle).option("checkpointLocation", checkpoint)
-    writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="1 minute")
-    return writer.start()
+    return run_batches(lines, handle, f"{out_path}/offsets", checkpoint, available_now)
 
 
 def read_endpoint_totals(spark: SparkSession, out_path: str) -> DataFrame:
-    """Final state: for each key the count of the latest batch that updated it."""
-    u = spark.read.parquet(out_path)
-    return u.groupBy("w", "c", "m").agg(F.max_by("calls", "batch_id").alias("calls"))
+    """Calls per endpoint over all batches so far."""
+    return spark.read.parquet(f"{out_path}/calls").groupBy("w", "c", "m").agg(F.sum("calls").alias("calls"))

@@ -1,14 +1,14 @@
-"""Streaming forms of the event router and of the SQL method-traffic count."""
+"""Streaming forms of the event router and of the method-traffic count."""
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from logmetrics.operators import envelopes as E
 from logmetrics.operators.json_records import decode_json
-from logmetrics.streaming.monitor import _write_batch_partition, dedup_stream
+from logmetrics.streaming.monitor import ExactWatermarkMonitor, _write_batch_partition, run_batches
 
 
 def run_event_router(lines: DataFrame, out_root: str, checkpoint: str, now=None, available_now: bool = True) -> StreamingQuery:
@@ -26,42 +26,37 @@ def run_event_router(lines: DataFrame, out_root: str, checkpoint: str, now=None,
         finally:
             decoded.unpersist()
 
-    writer = dedup_stream(lines).writeStream.foreachBatch(handle).option("checkpointLocation", checkpoint)
-    writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="1 minute")
-    return writer.start()
+    return run_batches(lines, handle, f"{out_root}/offsets", checkpoint, available_now)
 
 
-TRAFFIC_SQL = """
-SELECT m, window.start AS window_start, count(*) AS number
-FROM {view}
-GROUP BY m, window(event_time, '60 seconds')
-"""
+TRAFFIC_SQL = "SELECT m, window_start, calls AS number FROM {windows}"
 
 
-def run_method_traffic(
-    lines: DataFrame, out_path: str, checkpoint: str, database: str = "logmetrics", view: str = "method_json_stream",
-    delay: str = "10 seconds", available_now: bool = True,
-) -> StreamingQuery:
-    """Calls per method per 60-second window in SQL over the decoded JSON topic
-    registered as a named streaming table with event and arrival time; rows are
-    appended as the watermark closes their window."""
+def _traffic_monitor(spark: SparkSession, out_path: str, delay_seconds: float = 10.0) -> ExactWatermarkMonitor:
+    return ExactWatermarkMonitor(spark, out_path, _decoded_calls, ["m"], delay_seconds, "60 seconds")
+
+
+def _decoded_calls(batch: DataFrame) -> DataFrame:
+    """JSON method records with a valid time, as calls without latency or outcome."""
     from logmetrics.functions.times import log_time
     from logmetrics.plans.method import _JSON_SCHEMA
 
-    spark = lines.sparkSession
-    spark.sql(f"CREATE DATABASE IF NOT EXISTS {database}")
-    from logmetrics.sources.topics import RECORD_KEY
-
-    # one watermark per query: copies share their event time, so they are
-    # dropped under the same event-time watermark that closes the windows
-    events = decode_json(lines, _JSON_SCHEMA).withColumn("event_time", log_time(F.col("ts")))
-    events = (
-        events.filter(F.col("reason").isNull() & F.col("event_time").isNotNull())
-        .withWatermark("event_time", delay)
-        .dropDuplicatesWithinWatermark(RECORD_KEY)
-    )
-    events.createOrReplaceTempView(view)
-    counts = spark.sql(TRAFFIC_SQL.format(view=view))
-    writer = counts.writeStream.outputMode("append").format("parquet").option("path", out_path).option("checkpointLocation", checkpoint)
-    writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="1 minute")
-    return writer.start()
+    decoded = decode_json(batch, _JSON_SCHEMA).withColumn("event_time", log_time(F.col("ts")))
+    none = {"latency": F.lit(0.0), "failed": F.lit(False), "slow": F.lit(False)}
+    return decoded.filter(F.col("reason").isNull() & F.col("event_time").isNotNull()).withColumns(none)
+
+
+def run_method_traffic(
+    lines: DataFrame, out_path: str, checkpoint: str, delay_seconds: float = 10.0, available_now: bool = True
+) -> StreamingQuery:
+    """Count calls per method and 60-second window of the JSON method topic.
+
+    A record is late by the same per-record rule as in the batch job, so the
+    counts do not depend on how the stream is cut into batches."""
+    monitor = _traffic_monitor(lines.sparkSession, out_path, delay_seconds)
+    return run_batches(lines, lambda batch, n: monitor.process(batch, n), f"{out_path}/offsets", checkpoint, available_now)
+
+
+def read_method_traffic(spark: SparkSession, out_path: str) -> DataFrame:
+    """The counts so far: ``m, window_start, number``."""
+    return spark.sql(TRAFFIC_SQL, windows=_traffic_monitor(spark, out_path).metrics())

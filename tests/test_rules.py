@@ -129,3 +129,36 @@ def test_latest_order_ties_and_sessions(spark):
     s = sessions(df).orderBy("session_start").collect()
     assert [r["orders"] for r in s] == [4, 1]
     assert str(s[0]["amount"]) == "6.50" and str(s[1]["amount"]) == "0.00"
+
+
+def test_json_records_must_be_one_object(spark):
+    from logmetrics.operators.json_records import decode_json
+
+    good = ['{"m":"a"}', ' \t{"m":"a"}\n', '{"m":"a","x":{"y":[1,2]}}']
+    bad = ['{"m":"a"} {"m":"b"}', '{"m":"a"}x}', "{'m':'a'}", '{"m":"a"},{"m":"b"}', '[{"m":"a"}]', '{"m":', "", "7"]
+    df = spark.createDataFrame([(i, line) for i, line in enumerate(good + bad)], "i int, line string")
+    got = {r["i"]: r["reason"] for r in decode_json(df, "m string").collect()}
+    assert [got[i] for i in range(len(got))] == [None] * len(good) + ["bad_json"] * len(bad)
+
+
+def test_oversized_order_values_do_not_fail_the_job(spark):
+    from logmetrics.operators.orders import arrival_amounts, classify_orders, decoded_orders
+
+    values = [(1772445600000, "9.50"), (1772445600000 * 10**6, "1.00"), (1772445600000, "9" * 22), (1772445600000, "1" * 60)]
+    lines = ['{"userId":"7","orderTime":%d,"orderId":"o%d","price":"%s"}' % (t, i, p) for i, (t, p) in enumerate(values)]
+    raw = spark.createDataFrame([("orders", 0, i, T0, line) for i, line in enumerate(lines)], TOPIC)
+    assert sorted((r["msg_offset"], r["reason"]) for r in classify_orders(raw).collect() if r["reason"]) == [(1, "bad_order_time")]
+    (row,) = arrival_amounts(decoded_orders(raw)).collect()
+    assert (row["orders"], float(row["amount"])) == (3, 9.5)
+
+
+def test_start_offsets_name_known_partitions():
+    import json
+
+    import pytest
+    from logmetrics.sources.topics import kafka_offsets_json
+
+    assert json.loads(kafka_offsets_json({("a", 1): 7}, {"a": 2}, "latest")) == {"a": {"0": -1, "1": 7}}
+    for start in (("b", 0), ("a", 2)):
+        with pytest.raises(ValueError):
+            kafka_offsets_json({start: 1}, {"a": 2})

@@ -3,12 +3,14 @@ restart in between, end with the batch results."""
 
 from __future__ import annotations
 
+import datetime as dt
 import os
 
+import pytest
 from pyspark.sql import functions as F
 
 from logmetrics.plans import rpc
-from logmetrics.sources.topics import read_topic_files
+from logmetrics.sources.topics import TOPIC_SCHEMA, read_topic_files
 from logmetrics.streaming.monitor import ExactWatermarkMonitor, read_endpoint_totals, run_endpoint_totals, run_rpc_monitor
 
 
@@ -96,14 +98,26 @@ def test_event_router_stream(spark, sf0001, scratch):
     assert logins.count() == events.login_events(spark, sf0001, now=now).count()
 
 
-def test_method_traffic_stream_runs(spark, sf0001, scratch):
-    from logmetrics.streaming.routing import run_method_traffic
+@pytest.mark.parametrize("parts", [2, 5])
+def test_method_traffic_stream_equals_batch(spark, sf0001, scratch, parts):
+    from logmetrics.plans.method import method_traffic
+    from logmetrics.streaming.routing import read_method_traffic, run_method_traffic
 
-    raw = spark.read.parquet(os.path.join(sf0001, "method_json.parquet"))
-    land = os.path.join(scratch, "mj")
-    raw.coalesce(1).write.parquet(land)
+    land = _split_by_arrival(spark, sf0001, os.path.join(scratch, "mj"), parts=parts, table="method_json")
     out, ckpt = os.path.join(scratch, "traffic"), os.path.join(scratch, "ckpt")
-    run_method_traffic(read_topic_files(spark, land, 1), out, ckpt).awaitTermination()
-    back = spark.read.parquet(out)
-    assert set(back.columns) == {"m", "window_start", "number"}
-    assert back.count() > 0
+    run_method_traffic(read_topic_files(spark, land + "/*", 1), out, ckpt).awaitTermination()
+    cols = ["m", "window_start", "number"]
+    key = lambda df: sorted(map(repr, df.select(*cols).collect()))
+    assert key(read_method_traffic(spark, out)) == key(method_traffic(spark, sf0001))
+
+
+def test_lagging_partition_and_replay_are_counted_once(spark, scratch):
+    """Made-up calls: partition 1 is hours behind partition 0, and a batch repeats records."""
+    line = "t=2026-03-02 10:00:00&w=a&c=b&m=c&r=5&s=1"
+    row = lambda part, offset, hour: ("log", part, offset, dt.datetime(2026, 3, 2, hour), line)
+    batches = [[row(0, 0, 15), row(0, 1, 15), row(0, 1, 15)], [row(1, 0, 10), row(0, 1, 15), row(1, 1, 10)], [row(1, 1, 10), row(0, 2, 16)]]
+    land, out, ckpt = (os.path.join(scratch, x) for x in ("land", "out", "ckpt"))
+    for n, rows in enumerate(batches):
+        spark.createDataFrame(rows, TOPIC_SCHEMA).coalesce(1).write.parquet(os.path.join(land, str(n)))
+        run_endpoint_totals(read_topic_files(spark, land + "/*", 1), out, ckpt).awaitTermination()
+    assert [tuple(r) for r in read_endpoint_totals(spark, out).collect()] == [("a", "b", "c", 5)]
