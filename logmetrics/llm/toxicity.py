@@ -21,6 +21,8 @@ FOLDS = 4
 #: Words kept as features: those whose presence tells most about a category.
 FEATURE_WORDS = 1_000
 LEAST_DOCUMENTS = 5
+#: Small, since few documents of a category may show a telling word.
+RIDGE = 0.1
 
 
 class Chain(NamedTuple):
@@ -74,11 +76,11 @@ def train_chain(docs: DataFrame, labels: DataFrame, categories: list[str]) -> Ch
     x = np.stack([np.isin(words, w) for w in found]).astype(np.float64)
     weights = []
     for label in y.T:
-        weights.append(linear.fit(x, label))
+        weights.append(linear.fit(x, label, RIDGE))
         unseen = np.zeros(len(x))
         for k in range(FOLDS):
             if (fold == k).any() and (fold != k).any():
-                unseen[fold == k] = linear.sigmoid(linear.logit(x[fold == k], linear.fit(x[fold != k], label[fold != k])))
+                unseen[fold == k] = linear.sigmoid(linear.logit(x[fold == k], linear.fit(x[fold != k], label[fold != k], RIDGE)))
         x = np.column_stack([x, unseen])
     return Chain(words, weights)
 
