@@ -29,8 +29,8 @@ SHINGLE_WORDS = 5
 SIMILAR = 80
 #: Sets that share a segment are paired one by one up to this number.
 RARE = 12
-BLOCK_SETS = 400
-BLOCK_SHINGLES = 400_000
+BLOCK_SETS = 1_000
+BLOCK_SHINGLES = 1_500_000
 SHELF_SETS = 2_000
 SKETCH_BINS = 128
 
