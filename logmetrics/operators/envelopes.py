@@ -14,7 +14,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from logmetrics.functions.times import log_time
+from logmetrics.functions.times import log_time, utc_day
 from logmetrics.functions.values import has_text, int_or_null, split_keep_empty
 from logmetrics.operators.json_records import decode_json
 from logmetrics.sources.topics import RECORD_KEY, distinct_records
@@ -76,9 +76,10 @@ def routed(decoded: DataFrame, now: Column) -> DataFrame:
     return decoded.filter(F.col("reason").isNull()).select(*RECORD_KEY, value.alias("value"), topic.alias("out_topic"))
 
 
-def pick(name: str) -> Column:
+def pick(name: str | Column) -> Column:
     """The value at the last position of ``name`` in the key list, or null."""
-    rev = F.nullif(F.array_position(F.reverse(F.col("key_list")), F.lit(name)), F.lit(0))
+    name = F.lit(name) if isinstance(name, str) else name
+    rev = F.nullif(F.array_position(F.reverse(F.col("key_list")), name), F.lit(0))
     pos = F.size(F.col("key_list")) - rev + F.lit(1)
     return F.try_element_at(F.col("value_list"), pos.cast("int"))
 
@@ -109,3 +110,27 @@ def login_rows(decoded: DataFrame, now: Column, tenant_above: int = 20, urls: Se
         & F.col("visit_url").isin(list(urls))
     )
     return kept.select("*", now.alias("created_at"), now.alias("updated_at"))
+
+
+def warehouse_values(decoded: DataFrame) -> DataFrame:
+    """Every value of the valid envelopes with the table and column it belongs to.
+
+    A database per business unit, a table per protocol and version, a column per
+    name in ``keys``; an empty name is no column."""
+    valid = decoded.filter(F.col("reason").isNull()).select(
+        F.col("businessUnit").alias("database_name"), F.concat("protocolName", F.lit("_v"), "version").alias("table_name"),
+        *RECORD_KEY, "key_list", "value_list", F.explode(F.array_distinct("key_list")).alias("column_name"),
+    )
+    named = valid.filter(F.col("column_name") != "")
+    return named.select("database_name", "table_name", *RECORD_KEY, "column_name", pick(F.col("column_name")).alias("column_value"))
+
+
+def tenant_activity(logins: DataFrame) -> DataFrame:
+    """Different users, logins and logouts per UTC day of the visit and tenant.
+
+    Visits are summed per user first, so a large tenant is counted by many tasks."""
+    login, logout = (F.count_if(F.col("visit_url") == url) for url in LOGIN_URLS)
+    users = logins.groupBy(utc_day(F.col("visit_time")).alias("day"), "tid", "uid").agg(login.alias("logins"), logout.alias("logouts"))
+    return users.groupBy("day", "tid").agg(
+        F.count(F.lit(1)).alias("active_users"), F.sum("logins").alias("logins"), F.sum("logouts").alias("logouts")
+    )

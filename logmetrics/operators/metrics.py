@@ -9,7 +9,7 @@ from __future__ import annotations
 
 from collections.abc import Mapping, Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from logmetrics.functions.times import utc_day
@@ -122,6 +122,21 @@ def latency_histogram(records: DataFrame, keys: Sequence[str], latency_ms: Colum
     )
 
 
+def latency_percentiles(measures: DataFrame, keys: Sequence[str], percents: Sequence[int] = (50, 95, 99), time_col: str = "event_time") -> DataFrame:
+    """Per UTC day and key: calls, for each percentage the smallest latency that this
+    share of the calls does not exceed, and the largest latency.
+
+    Equal latencies are counted before the shuffle, so a hot key brings only its
+    different latencies to one place."""
+    group = ["day", *keys]
+    counts = measures.groupBy(utc_day(F.col(time_col)).alias("day"), *keys, "latency").agg(F.count(F.lit(1)).alias("n"))
+    ranked = counts.withColumns(
+        {"upto": F.sum("n").over(Window.partitionBy(*group).orderBy("latency")), "calls": F.sum("n").over(Window.partitionBy(*group))}
+    )
+    at = [F.min(F.when(F.col("upto") * 100 >= F.col("calls") * p, F.col("latency"))).alias(f"p{p}") for p in percents]
+    return ranked.groupBy(*group).agg(F.sum("n").alias("calls"), *at, F.max("latency").alias("max_latency"))
+
+
 def first_prefix(value: Column, prefixes: Sequence[str]) -> Column:
     """The first prefix (in the given order) that ``value`` starts with; null
     when none matches.  Case-sensitive, no trimming."""
@@ -145,8 +160,6 @@ def prefix_counts(records: DataFrame, field: str, prefixes: Sequence[str], time_
 def top_by_count(df: DataFrame, key: str, counted: str, k: int = 3, out: str = "count") -> DataFrame:
     """The ``k`` keys with most non-null ``counted`` values, ties by key
     ascending, with their rank.  The sort runs as a per-partition top-k."""
-    from pyspark.sql import Window
-
     top = (
         df.groupBy(key)
         .agg(F.count(counted).alias(out))

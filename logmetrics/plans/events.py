@@ -45,7 +45,7 @@ def routed_envelopes(spark: SparkSession, tables_dir: str, now: datetime | str |
 
 def event_router(spark: SparkSession, tables_dir: str, now: datetime | str | None = None) -> DataFrame:
     """The routed output of the event router; login rows and rejects are its
-    side outputs (see :func:`logmetrics.sinks.router.write_router_outputs`)."""
+    side outputs of the stream (:func:`logmetrics.streaming.routing.run_event_router`)."""
     return routed_envelopes(spark, tables_dir, now)
 
 
@@ -65,3 +65,14 @@ def login_events(
 ) -> DataFrame:
     """Login and logout rows of tenants above 20 for the relational table."""
     return E.login_rows(_decoded(spark, tables_dir), clock(now), tenant_above, urls)
+
+
+def event_warehouse_load(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every value of every valid event, with the warehouse table and column it is
+    loaded into (:func:`logmetrics.sinks.warehouse.write_event_tables` writes them)."""
+    return E.warehouse_values(_decoded(spark, tables_dir))
+
+
+def tenant_active_users(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Daily active users, logins and logouts per tenant."""
+    return E.tenant_activity(login_events(spark, tables_dir))

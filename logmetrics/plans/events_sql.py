@@ -3,7 +3,7 @@ do not depend on the processing-time clock)."""
 
 from __future__ import annotations
 
-from logmetrics.plans.sqlparts import records
+from logmetrics.plans.sqlparts import INTEGER_TEXT, log_time, records
 
 _DECODED = f"""
 rec AS (SELECT * FROM ({records('envelopes')}) WHERE regexp_matches(line, '\\S')),
@@ -50,3 +50,24 @@ WITH {_DECODED}
 SELECT topic, part_no, msg_offset, {', '.join(f'{_pick(n)} AS "{n}"' for n in ('uid', 'page', 'ref', 'dwell_ms', 'ts'))}
 FROM v WHERE obj AND protocol = 'page_views'
 """
+
+EVENT_WAREHOUSE_LOAD_SQL = f"""
+WITH {_DECODED},
+named AS (SELECT *, unnest(list_distinct(list_filter(klist, lambda k: k <> ''))) AS column_name FROM v WHERE reason IS NULL)
+SELECT bu AS database_name, protocol || '_v' || version AS table_name, topic, part_no, msg_offset, column_name,
+       vlist[list_last(list_filter(range(1, len(klist) + 1), lambda i: klist[i] = column_name))] AS column_value
+FROM named
+"""
+
+TENANT_ACTIVE_USERS_SQL = f"""
+WITH {_DECODED},
+picked AS (SELECT {', '.join(f'{_pick(n)} AS {n}' for n in ('tid', 'uid', 'visit_url', 'visit_time'))} FROM v WHERE obj AND protocol = 'active_users'),
+typed AS (SELECT CASE WHEN regexp_full_match(tid, '{INTEGER_TEXT}') THEN TRY_CAST(tid AS BIGINT) END AS tid,
+                 CASE WHEN regexp_full_match(uid, '{INTEGER_TEXT}') THEN TRY_CAST(uid AS BIGINT) END AS uid,
+                 visit_url, {log_time('visit_time')} AS visit_time FROM picked)
+SELECT CAST(visit_time AS DATE) AS day, tid, count(DISTINCT uid) AS active_users,
+       count(*) FILTER (WHERE visit_url = '/online/loginTob') AS logins, count(*) FILTER (WHERE visit_url = '/online/logout') AS logouts
+FROM typed
+WHERE tid > 20 AND uid IS NOT NULL AND visit_time IS NOT NULL AND visit_url IN ('/online/loginTob', '/online/logout')
+GROUP BY ALL
+"""

@@ -6,12 +6,13 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from logmetrics.functions.text import md5_short, md5_upper
-from logmetrics.functions.values import int_or_null, int_or_zero
+from logmetrics.functions.times import utc_day
+from logmetrics.functions.values import int_or_null, int_or_zero, latency_bucket
 from logmetrics.operators import alerts as A
 from logmetrics.operators import metrics as M
 from logmetrics.operators.json_records import decode_json
 from logmetrics.operators.logs import METHOD_FIELDS, log_fields_table, log_records, log_rejects, method_measures, with_defaults
-from logmetrics.plans.rpc import _counted_metrics, sum_counters, with_lateness
+from logmetrics.plans.rpc import _counted_metrics, _succeeded, sum_counters, with_lateness
 from logmetrics.session import prepare
 from logmetrics.sources.topics import RECORD_KEY, distinct_records, read_table
 
@@ -27,9 +28,8 @@ def _timed(spark: SparkSession, tables_dir: str, fields) -> DataFrame:
     return log_records(_raw(spark, tables_dir), fields, strip=True, extra=())
 
 
-def _timeouts(spark: SparkSession, tables_dir: str, fields) -> DataFrame:
+def _timeouts(raw: DataFrame, fields) -> DataFrame:
     """Timed lines that name algorithms, found before anything is shuffled."""
-    raw = _raw(spark, tables_dir)
     return log_records(raw, fields, strip=True, extra=(), containing="algorithms=", where=F.col("algorithms").isNotNull())
 
 
@@ -57,8 +57,7 @@ def method_monitor(spark: SparkSession, tables_dir: str, delay_seconds: float =
 def method_daily_outcomes(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Successes (``s`` exactly ``1``) and failures per UTC day, overall and per method."""
     recs = with_defaults(_timed(spark, tables_dir, ["method", "s"]), {"method": "m"})
-    success = F.coalesce(F.col("s") == F.lit("1"), F.lit(False))
-    return M.outcome_levels(recs, ["method"], {"all": [], "method": ["method"]}, success)
+    return M.outcome_levels(recs, ["method"], {"all": [], "method": ["method"]}, _succeeded())
 
 
 def method_latency_histogram(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -67,35 +66,38 @@ def method_latency_histogram(spark: SparkSession, tables_dir: str) -> DataFrame:
     return M.latency_histogram(recs, ["method"], int_or_zero(F.col("r"))).select("day", "method", "bucket", "calls")
 
 
-def method_counter_increments(outcomes: DataFrame, histogram: DataFrame, service: str = "api") -> DataFrame:
-    """Named daily counters of the method service."""
-    day = F.date_format("day", "yyyy-MM-dd")
-    is_all = F.col("level") == "all"
-    ok = F.when(is_all, F.concat(F.lit(service), F.lit("_success-"), day)).otherwise(F.concat_ws("-", "method", F.lit("success"), day))
-    fail = F.when(is_all, F.concat(F.lit(service), F.lit("_fail-"), day)).otherwise(F.concat_ws("-", "method", F.lit("fail"), day))
-    return (
-        outcomes.select(ok.alias("counter"), F.col("successes").alias("value"))
-        .unionByName(outcomes.select(fail.alias("counter"), F.col("failures").alias("value")))
-        .unionByName(
-            histogram.select(F.concat_ws("-", "method", day, F.concat(F.lit("time"), F.col("bucket"))).alias("counter"), F.col("calls").alias("value"))
-        )
+def method_counter_increments(raw: DataFrame, service: str = "api") -> DataFrame:
+    """Daily counter increments of a set of method records, counted in one pass."""
+    recs = with_defaults(log_records(raw, ["method", "s", "r"], strip=True, extra=()), {"method": "m"})
+    day, end = F.date_format("day", "yyyy-MM-dd"), F.when(F.col("ok"), "success").otherwise("fail")
+    counts = recs.groupBy(
+        utc_day(F.col("event_time")).alias("day"), "method", _succeeded().alias("ok"), latency_bucket(int_or_zero(F.col("r"))).alias("bucket")
+    ).agg(F.count(F.lit(1)).alias("value"))
+    names = F.array(
+        F.concat(F.lit(f"{service}_"), end, F.lit("-"), day),
+        F.concat_ws("-", "method", end, day),
+        F.concat_ws("-", "method", day, F.concat(F.lit("time"), F.col("bucket"))),
     )
+    return counts.select(F.explode(names).alias("counter"), "value")
 
 
 def method_daily_counters(spark: SparkSession, tables_dir: str, service: str = "api") -> DataFrame:
     """The method service's named daily counters."""
-    inc = method_counter_increments(method_daily_outcomes(spark, tables_dir), method_latency_histogram(spark, tables_dir), service)
-    return sum_counters(inc)
+    return sum_counters(method_counter_increments(_raw(spark, tables_dir), service))
+
+
+def timeout_alerts_of(raw: DataFrame) -> DataFrame:
+    return A.timeout_alerts(_timeouts(raw, ["algorithms", "id", "err_msg"]))
 
 
 def method_timeout_alerts(spark: SparkSession, tables_dir: str) -> DataFrame:
     """One alert per method line reporting an algorithm timeout."""
-    return A.timeout_alerts(_timeouts(spark, tables_dir, ["algorithms", "id", "err_msg"]))
+    return timeout_alerts_of(_raw(spark, tables_dir))
 
 
 def timeout_audit_rows(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Timeout lines as ten-column audit rows for the monitoring table."""
-    fields = _timeouts(spark, tables_dir, ["t", "algorithms", "id", "err_msg", "s", "r", "method"])
+    fields = _timeouts(_raw(spark, tables_dir), ["t", "algorithms", "id", "err_msg", "s", "r", "method"])
     return fields.select(
         *RECORD_KEY,
         F.col("t").alias("time"),
@@ -116,6 +118,11 @@ def method_threshold_alerts(spark: SparkSession, tables_dir: str, limits: tuple[
     return A.threshold_alerts(method_minute_metrics(spark, tables_dir), ["method"], limits)
 
 
+def method_alert_outbox(spark: SparkSession, tables_dir: str, recipients: str = "oncall@example.com") -> DataFrame:
+    """Rendered alerts of the method service with stable ids, ready for the outbox table."""
+    return A.method_outbox(method_timeout_alerts(spark, tables_dir), method_threshold_alerts(spark, tables_dir), recipients)
+
+
 def unified_alert_feed(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Error, timeout and threshold alerts of both monitors in one feed."""
     from logmetrics.plans import rpc

@@ -12,8 +12,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from logmetrics.functions.text import key_label
-from logmetrics.functions.times import epoch_millis, epoch_seconds, format_in_zone, local_day, log_time
-from logmetrics.functions.values import int_or_zero
+from logmetrics.functions.times import epoch_millis, epoch_seconds, format_in_zone, local_day, log_time, utc_day
+from logmetrics.functions.values import int_or_zero, latency_bucket
 from logmetrics.operators import alerts as A
 from logmetrics.operators import metrics as M
 from logmetrics.operators.logs import (
@@ -135,35 +135,36 @@ def _counter_records(raw: DataFrame, fields: Sequence[str]) -> DataFrame:
     return with_defaults(log_records(raw, [*WCM, *fields], extra=()), RPC_KEY_DEFAULTS)
 
 
-def outcomes_of(raw: DataFrame, recs: DataFrame | None = None) -> DataFrame:
-    recs = recs if recs is not None else _counter_records(raw, ["s"])
-    success = F.coalesce(F.col("s") == F.lit("1"), F.lit(False))
-    return M.outcome_levels(recs, WCM, {"all": [], "w": ["w"], "wcm": WCM}, success)
-
-
-def histogram_of(raw: DataFrame, recs: DataFrame | None = None) -> DataFrame:
-    recs = recs if recs is not None else _counter_records(raw, ["r"])
-    return M.latency_histogram(recs, WCM, _int_latency()).select("day", *WCM, "bucket", "calls")
-
-
-def host_counts_of(raw: DataFrame, prefixes: Sequence[str] = HOST_PREFIXES, recs: DataFrame | None = None) -> DataFrame:
-    recs = recs if recs is not None else log_records(raw, ["hostname"], extra=())
-    return M.prefix_counts(recs, "hostname", prefixes)
-
-
 def counter_increments_of(raw: DataFrame, service: str = "svc", prefixes: Sequence[str] = HOST_PREFIXES) -> DataFrame:
-    """Daily counter increments contributed by a set of RPC records.  The three
-    aggregates read one parsed, de-duplicated input, so its exchange is shared."""
+    """Daily counter increments of a set of RPC records.
+
+    Records are counted once by day, endpoint, outcome, latency bucket and host
+    prefix; each of these few rows then adds to every counter it belongs to."""
     recs = _counter_records(raw, ["s", "r", "hostname"])
-    return rpc_counter_increments(
-        outcomes_of(raw, recs), histogram_of(raw, recs), host_counts_of(raw, prefixes, recs), service
+    day, end = F.date_format("day", "yyyy-MM-dd"), F.when(F.col("ok"), "success").otherwise("fail")
+    counts = recs.groupBy(
+        utc_day(F.col("event_time")).alias("day"), *WCM, _succeeded().alias("ok"), latency_bucket(_int_latency()).alias("bucket"),
+        M.first_prefix(F.col("hostname"), prefixes).alias("prefix"),
+    ).agg(F.count(F.lit(1)).alias("value"))
+    names = F.array(
+        F.concat(F.lit(f"{service}_"), end, F.lit("-"), day),
+        F.concat_ws("-", "w", end, day),
+        F.concat_ws("-", *WCM, end, day),
+        F.concat_ws("-", *WCM, day, F.concat(F.lit("time"), F.col("bucket"))),
+        F.when(F.col("prefix").isNotNull(), F.concat_ws("-", F.lit(service), "prefix", day)),
     )
+    return counts.select(F.explode(F.array_compact(names)).alias("counter"), "value")
+
+
+def _succeeded() -> F.Column:
+    return F.coalesce(F.col("s") == F.lit("1"), F.lit(False))
 
 
 def rpc_daily_outcomes(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Successes (``s`` exactly ``1``) and failures per UTC day: overall, per
     worker and per endpoint."""
-    return outcomes_of(_raw(spark, tables_dir))
+    recs = _counter_records(_raw(spark, tables_dir), ["s"])
+    return M.outcome_levels(recs, WCM, {"all": [], "w": ["w"], "wcm": WCM}, _succeeded())
 
 
 def _int_latency() -> F.Column:
@@ -172,36 +173,13 @@ def _int_latency() -> F.Column:
 
 def rpc_latency_histogram(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Calls per UTC day, endpoint and latency bucket (integer ``r``)."""
-    return histogram_of(_raw(spark, tables_dir))
+    recs = _counter_records(_raw(spark, tables_dir), ["r"])
+    return M.latency_histogram(recs, WCM, _int_latency()).select("day", *WCM, "bucket", "calls")
 
 
 def daily_host_counts(spark: SparkSession, tables_dir: str, prefixes: Sequence[str] = HOST_PREFIXES) -> DataFrame:
     """Calls per UTC day for the first configured host prefix that matches."""
-    return host_counts_of(_raw(spark, tables_dir), prefixes)
-
-
-def rpc_counter_increments(
-    outcomes: DataFrame, histogram: DataFrame, hosts: DataFrame, service: str = "svc"
-) -> DataFrame:
-    """Named daily counters from the three daily aggregates; coinciding names add up."""
-    day = F.date_format("day", "yyyy-MM-dd")
-    lvl = F.col("level")
-    name_ok = F.when(lvl == "all", F.concat(F.lit(service), F.lit("_success-"), day)).when(
-        lvl == "w", F.concat_ws("-", "w", F.lit("success"), day)
-    ).otherwise(F.concat_ws("-", "w", "c", "m", F.lit("success"), day))
-    name_fail = F.when(lvl == "all", F.concat(F.lit(service), F.lit("_fail-"), day)).when(
-        lvl == "w", F.concat_ws("-", "w", F.lit("fail"), day)
-    ).otherwise(F.concat_ws("-", "w", "c", "m", F.lit("fail"), day))
-    parts = [
-        outcomes.select(name_ok.alias("counter"), F.col("successes").alias("value")),
-        outcomes.select(name_fail.alias("counter"), F.col("failures").alias("value")),
-        histogram.select(F.concat_ws("-", "w", "c", "m", day, F.concat(F.lit("time"), F.col("bucket"))).alias("counter"), F.col("calls").alias("value")),
-        hosts.select(F.concat_ws("-", F.lit(service), "prefix", day).alias("counter"), F.col("calls").alias("value")),
-    ]
-    out = parts[0]
-    for p in parts[1:]:
-        out = out.unionByName(p)
-    return out
+    return M.prefix_counts(log_records(_raw(spark, tables_dir), ["hostname"], extra=()), "hostname", prefixes)
 
 
 def sum_counters(increments: DataFrame) -> DataFrame:
@@ -213,6 +191,12 @@ def rpc_daily_counters(spark: SparkSession, tables_dir: str, service: str = "svc
     return sum_counters(counter_increments_of(_raw(spark, tables_dir), service))
 
 
+def endpoint_latency_percentiles(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Median, 95th, 99th percentile and largest latency per endpoint and UTC day:
+    the slow tail that a mean hides.  Each is a latency that occurred."""
+    return M.latency_percentiles(rpc_measures(_raw(spark, tables_dir), extra=()), WCM)
+
+
 # -- alerts --------------------------------------------------------------------
 
 def error_alerts_of(raw: DataFrame, err_no: str = "500") -> DataFrame:

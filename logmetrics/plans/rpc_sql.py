@@ -235,3 +235,10 @@ inc AS (
   SELECT 'svc-' || prefix || '-' || strftime(day, '%Y-%m-%d'), calls FROM p)
 SELECT counter, CAST(sum(value) AS BIGINT) AS value FROM inc GROUP BY counter HAVING sum(value) > 0
 """
+
+ENDPOINT_LATENCY_PERCENTILES_SQL = f"""
+{_MEAS_CTE}
+SELECT CAST(event_time AS DATE) AS day, w, c, m, count(*) AS calls, quantile_disc(latency, 0.5) AS p50,
+       quantile_disc(latency, 0.95) AS p95, quantile_disc(latency, 0.99) AS p99, max(latency) AS max_latency
+FROM meas GROUP BY ALL
+"""

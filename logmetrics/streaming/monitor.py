@@ -134,6 +134,22 @@ class ExactWatermarkMonitor:
         return m.filter(cond)
 
 
+def _run_monitor(
+    monitor: ExactWatermarkMonitor, lines: DataFrame, checkpoint: str, available_now: bool, out_root: str,
+    increments_of: Callable[[DataFrame], DataFrame], alerts_of: Callable[[DataFrame, DataFrame], DataFrame],
+) -> StreamingQuery:
+    """Keep window metrics, daily counters and the alert outbox from one stream;
+    ``alerts_of`` gets a batch and the metrics of the windows that it closed."""
+    counters = CounterTable(lines.sparkSession, f"{out_root}/counters")
+
+    def handle(batch: DataFrame, batch_id: int) -> None:
+        closed = monitor.closed_between(*monitor.process(batch, batch_id))
+        counters.add(increments_of(batch), batch_id)
+        append_outbox(alerts_of(batch, closed), f"{out_root}/outbox")
+
+    return run_batches(lines, handle, f"{out_root}/offsets", checkpoint, available_now)
+
+
 def run_rpc_monitor(
     lines: DataFrame,
     out_root: str,
@@ -153,18 +169,30 @@ def run_rpc_monitor(
     from logmetrics.operators.logs import rpc_measures
     from logmetrics.plans.rpc import WCM, counter_increments_of, error_alerts_of
 
-    spark = lines.sparkSession
-    monitor = ExactWatermarkMonitor(spark, f"{out_root}/metrics", rpc_measures, WCM, delay_seconds)
-    counters = CounterTable(spark, f"{out_root}/counters")
-    outbox = f"{out_root}/outbox"
+    monitor = ExactWatermarkMonitor(lines.sparkSession, f"{out_root}/metrics", rpc_measures, WCM, delay_seconds)
+    alerts = lambda batch, closed: A.rpc_outbox(error_alerts_of(batch), A.threshold_alerts(closed, WCM, limits), recipients)
+    return _run_monitor(monitor, lines, checkpoint, available_now, out_root, lambda batch: counter_increments_of(batch, service), alerts)
 
-    def handle(batch: DataFrame, batch_id: int) -> None:
-        before, after = monitor.process(batch, batch_id)
-        counters.add(counter_increments_of(batch, service), batch_id)
-        thresholds = A.threshold_alerts(monitor.closed_between(before, after), WCM, limits)
-        append_outbox(A.rpc_outbox(error_alerts_of(batch), thresholds, recipients), outbox)
 
-    return run_batches(lines, handle, f"{out_root}/offsets", checkpoint, available_now)
+def run_method_monitor(
+    lines: DataFrame,
+    out_root: str,
+    checkpoint: str,
+    *,
+    service: str = "api",
+    recipients: str = "",
+    limits: tuple[int, int, int] = A.METHOD_LIMITS,
+    delay_seconds: float = 5.0,
+    available_now: bool = True,
+) -> StreamingQuery:
+    """The method monitor over topic rows, with the outputs of :func:`run_rpc_monitor`;
+    its outbox holds algorithm timeouts and threshold alerts of closed windows."""
+    from logmetrics.operators.logs import method_measures
+    from logmetrics.plans.method import method_counter_increments, timeout_alerts_of
+
+    monitor = ExactWatermarkMonitor(lines.sparkSession, f"{out_root}/metrics", method_measures, ["method"], delay_seconds)
+    alerts = lambda batch, closed: A.method_outbox(timeout_alerts_of(batch), A.threshold_alerts(closed, ["method"], limits), recipients)
+    return _run_monitor(monitor, lines, checkpoint, available_now, out_root, lambda batch: method_counter_increments(batch, service), alerts)
 
 
 def run_endpoint_totals(lines: DataFrame, out_path: str, checkpoint: str, available_now: bool = True) -> StreamingQuery:

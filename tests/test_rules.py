@@ -100,11 +100,11 @@ def test_scans_match_plain_windows(spark):
         run[r[4]] = 1 if (r[4] not in last or gap) else run[r[4]] + 1
         last[r[4]] = r[3]
         want_exp[r[2]] = run[r[4]]
-    got = {r["msg_offset"]: r["prior_max"] for r in prior_max(df, "v", order, n_blocks=5).collect()}
+    got = {r["msg_offset"]: r["prior_max"] for r in prior_max(df, "v", order, block_seconds=400).collect()}
     assert got == want_max
-    got = {r["msg_offset"]: r["running_count"] for r in running_count(df, ["k"], order, n_blocks=5).collect()}
+    got = {r["msg_offset"]: r["running_count"] for r in running_count(df, ["k"], order, block_seconds=400).collect()}
     assert got == want_run
-    got = {r["msg_offset"]: r["running_count"] for r in expiring_count(df, ["k"], order, "arrival_ts", 180, n_blocks=7).collect()}
+    got = {r["msg_offset"]: r["running_count"] for r in expiring_count(df, ["k"], order, "arrival_ts", 180, block_seconds=100).collect()}
     assert got == want_exp
 
 

@@ -84,3 +84,15 @@ def test_topic_folders(spark, sf0001, scratch):
     back = spark.read.json(path)
     assert back.count() == routed.count()
     assert back.select("out_topic").distinct().count() == routed.select("out_topic").distinct().count()
+
+
+def test_event_tables(spark, sf0001, scratch):
+    from logmetrics.plans import events
+    from logmetrics.sinks.warehouse import write_event_tables
+
+    values = events.event_warehouse_load(spark, sf0001)
+    paths = write_event_tables(values, os.path.join(scratch, "warehouse"))
+    held = sum(spark.read.parquet(p).count() for p in paths.values())
+    assert held == values.select("topic", "part_no", "msg_offset").distinct().count()
+    (path,) = [p for (_, table), p in paths.items() if table == "active_users_v1"][:1]
+    assert {"record", "tid", "uid", "visit_url"} <= set(spark.read.parquet(path).columns)

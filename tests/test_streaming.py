@@ -66,6 +66,30 @@ def test_rpc_monitor_stream_equals_batch(spark, sf0001, scratch):
     assert outbox.select("alert_id").distinct().count() == outbox.count()
 
 
+def test_method_monitor_stream_equals_batch(spark, sf0001, scratch):
+    from logmetrics.plans import method
+    from logmetrics.streaming.monitor import run_method_monitor
+
+    land = _split_by_arrival(spark, sf0001, os.path.join(scratch, "landed"), parts=3, table="method_log")
+    stage, out, ckpt = (os.path.join(scratch, x) for x in ("stage", "out", "ckpt"))
+    os.makedirs(stage)
+    parts = sorted(os.listdir(land))
+    for some in (parts[:2], parts[2:]):  # the second run resumes
+        for part in some:
+            os.symlink(os.path.join(land, part), os.path.join(stage, part))
+        run_method_monitor(read_topic_files(spark, stage + "/*", 1), out, ckpt, limits=(3, 2, 2)).awaitTermination()
+    monitor = ExactWatermarkMonitor(spark, os.path.join(out, "metrics"), None, ["method"])
+    cols = ["window_start", "method", "calls", "failures", "slow"]
+    assert _rows(monitor.metrics(), cols) == _rows(method.method_monitor(spark, sf0001), cols)
+    counters = spark.read.parquet(os.path.join(out, "counters")).groupBy("counter").agg(F.sum("value").alias("value"))
+    assert _rows(counters, ["counter", "value"]) == _rows(method.method_daily_counters(spark, sf0001), ["counter", "value"])
+    outbox = spark.read.parquet(os.path.join(out, "outbox"))
+    batch = method.method_alert_outbox(spark, sf0001).filter("rule = 'timeout'")
+    assert _rows(outbox.filter("rule = 'timeout' and method is null"), ["alert_id", "body"]) == _rows(batch, ["alert_id", "body"])
+    assert outbox.filter("method is not null").count() > 0
+    assert outbox.select("alert_id").distinct().count() == outbox.count()
+
+
 def test_endpoint_totals_stream_resumes(spark, sf0001, scratch):
     land = _split_by_arrival(spark, sf0001, os.path.join(scratch, "landed"), parts=3)
     files = [os.path.join(land, d) for d in sorted(os.listdir(land))]
