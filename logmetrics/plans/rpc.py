@@ -218,7 +218,8 @@ def alert_outbox(
     spark: SparkSession, tables_dir: str, recipients: str = "ops@example.invalid", subject: str = "RPC log alert"
 ) -> DataFrame:
     """Rendered RPC alerts with stable ids, ready for the outbox table."""
-    return A.rpc_outbox(rpc_error_alerts(spark, tables_dir), rpc_threshold_alerts(spark, tables_dir), recipients, subject)
+    alerts = A.rpc_outbox(rpc_error_alerts(spark, tables_dir), rpc_threshold_alerts(spark, tables_dir), recipients, subject)
+    return alerts.drop(*RECORD_KEY, *A.ALERT_METRICS)
 
 
 # -- host latency --------------------------------------------------------------

@@ -25,6 +25,7 @@ from pyspark.sql.streaming import StreamingQuery
 from logmetrics.operators import alerts as A
 from logmetrics.sinks.counters import CounterTable
 from logmetrics.sinks.outbox import append_outbox
+from logmetrics.sources.topics import RECORD_KEY, TOPIC_SCHEMA
 from logmetrics.streaming.offsets import OffsetLedger
 
 
@@ -174,6 +175,32 @@ def run_rpc_monitor(
     return _run_monitor(monitor, lines, checkpoint, available_now, out_root, lambda batch: counter_increments_of(batch, service), alerts)
 
 
+def finish_rpc_monitor(spark: SparkSession, out_root: str, recipients: str = "", limits: tuple[int, int, int] = A.RPC_LIMITS) -> None:
+    """Close the windows still open when no more input will come: add their threshold
+    alerts to the outbox, which keeps those it has."""
+    from logmetrics.plans.rpc import WCM, error_alerts_of
+
+    thresholds = A.threshold_alerts(ExactWatermarkMonitor(spark, f"{out_root}/metrics", None, WCM).metrics(), WCM, limits)
+    none = error_alerts_of(spark.createDataFrame([], TOPIC_SCHEMA))
+    append_outbox(A.rpc_outbox(none, thresholds, recipients), f"{out_root}/outbox")
+
+
+def read_rpc_monitor(spark: SparkSession, out_root: str) -> DataFrame:
+    """The three tables of :func:`run_rpc_monitor` in one shape; ``output`` names the table.
+
+    ``name`` is the counter or the alert's rule, ``at`` the window start or the time of
+    the error, ``value`` the calls or the counter's value."""
+    from logmetrics.plans.rpc import WCM
+
+    metrics = ExactWatermarkMonitor(spark, f"{out_root}/metrics", None, WCM).metrics()
+    counters = CounterTable(spark, f"{out_root}/counters").read().withColumnRenamed("counter", "name")
+    outbox = spark.read.parquet(f"{out_root}/outbox").withColumnsRenamed({"rule": "name", "alert_time": "at", "calls": "value"})
+    parts = {"metrics": metrics.withColumnsRenamed({"window_start": "at", "calls": "value"}), "counters": counters, "outbox": outbox}
+    shape = ["name", "at", *WCM, *RECORD_KEY, "value", "avg_latency", "failures", "slow"]
+    found = [df.select(F.lit(output).alias("output"), *(c for c in shape if c in df.columns)) for output, df in parts.items()]
+    return found[2].unionByName(found[0], allowMissingColumns=True).unionByName(found[1], allowMissingColumns=True).select("output", *shape)
+
+
 def run_method_monitor(
     lines: DataFrame,
     out_root: str,
