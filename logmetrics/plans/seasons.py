@@ -60,8 +60,3 @@ def player_ranking(spark: SparkSession, tables_dir: str, k: int = 3) -> DataFram
     prepare(spark)
     seasons = parse_season_lines(read_table(spark, tables_dir, "season_lines"))
     return top_by_count(seasons, "player", "season", k, out="seasons").select("player", "seasons", "rank")
-
-
-def write_delimited(df: DataFrame, path: str, sep: str = ",", header: bool = True) -> None:
-    """Export a result as CSV files."""
-    df.write.mode("overwrite").option("sep", sep).option("header", header).csv(path)

@@ -162,3 +162,26 @@ def test_start_offsets_name_known_partitions():
     for start in (("b", 0), ("a", 2)):
         with pytest.raises(ValueError):
             kafka_offsets_json({start: 1}, {"a": 2})
+
+
+def test_cache_as_of_a_time(spark):
+    from logmetrics.plans.keyvalue import latest_values
+
+    at = lambda minute: T0 + dt.timedelta(minutes=minute)
+    writes = [(1, "a", "old", at(0), None), (2, "a", "new", at(5), None), (3, "b", "x", at(1), at(3)), (4, "c", "y", at(9), None)]
+    df = spark.createDataFrame(writes, "seq long, cache_key string, cache_value string, written_at timestamp, expires_at timestamp")
+    held = lambda minute: {r["cache_key"]: r["cache_value"] for r in latest_values(df, F.lit(at(minute))).collect()}
+    assert held(2) == {"a": "old", "b": "x"}
+    assert held(3) == {"a": "old"}  # expires at this very time
+    assert held(9) == {"a": "new", "c": "y"}
+
+
+def test_delimited_files_without_malformed_lines(spark, scratch):
+    import os
+
+    from logmetrics.plans.seasons import read_delimited
+
+    path = os.path.join(scratch, "lines.csv")
+    with open(path, "w") as f:
+        f.write("2012-13,P1,70,1,30.5,1,2,3,4\n2012-13,P2,70,NA,30.5,1,2,3,4\n,P3,70,0,1,1,2,3,4\n")
+    assert [(r["season"], r["player"]) for r in read_delimited(spark, path).collect()] == [("2012-13", "P1"), (None, "P3")]
