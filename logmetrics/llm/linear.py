@@ -6,7 +6,7 @@ import numpy as np
 import pandas as pd
 from pyspark.sql import DataFrame, functions as F
 
-#: Classifiers learn from this many documents at most, picked by a hash of their id.
+#: Classifiers learn from this many labelled documents at most, picked by a hash of their id.
 #: Scores are for all documents.
 SAMPLE_DOCUMENTS = 8_000
 
@@ -41,6 +41,48 @@ def logit(x: np.ndarray, weights: np.ndarray) -> np.ndarray:
     return x @ weights[:-1] + weights[-1]
 
 
+def log_loss(score: np.ndarray, y: np.ndarray) -> float:
+    """Summed over the rows; ``score`` is a logit."""
+    return float((np.logaddexp(0, score) - y * score).sum())
+
+
+def curvature(x: np.ndarray, weights: np.ndarray, ridge: float, weight: float) -> np.ndarray:
+    """Second derivatives of the ridge logistic loss, each row counted ``weight`` times."""
+    p = sigmoid(logit(x, weights))
+    x = np.hstack([x, np.ones((len(x), 1), x.dtype)])
+    return (x.T @ (x * (weight * p * (1 - p))[:, None].astype(x.dtype))).astype(float) + ridge * np.eye(x.shape[1])
+
+
+def minimise(loss, weights: np.ndarray, scale, steps: int = 12) -> np.ndarray:
+    """Weights of a small ``loss``, which gives value and gradient: L-BFGS, for losses that
+    are costly to take.  ``scale`` divides a gradient by a guess of the curvature."""
+    value, slope = loss(weights)
+    past: list[tuple[np.ndarray, np.ndarray]] = []
+    for _ in range(steps):
+        way, shares = slope.copy(), []
+        for s, y in reversed(past):
+            shares.append(s @ way / (s @ y))
+            way -= shares[-1] * y
+        way = scale(way)
+        for (s, y), share in zip(past, reversed(shares)):
+            way += s * (share - y @ way / (s @ y))
+        length = 1.0
+        while True:
+            new = weights - length * way
+            new_value, new_slope = loss(new)
+            if new_value <= value - 1e-4 * length * (way @ slope):
+                break
+            length /= 4
+            if length < 1e-3:
+                return weights
+        if (new - weights) @ (new_slope - slope) > 0:
+            past.append((new - weights, new_slope - slope))
+        gain, weights, value, slope = value - new_value, new, new_value, new_slope
+        if gain < 1e-4 * value:
+            break
+    return weights
+
+
 def with_texts(docs: DataFrame, sample: DataFrame) -> DataFrame:
     """The documents of a bounded sample; it is small enough to be sent to every task."""
     return docs.join(F.broadcast(sample), "doc_id")
