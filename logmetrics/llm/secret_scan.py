@@ -2,14 +2,15 @@
 
 Each text starts a worklist.  A layer is scanned as it is; then every encoding in
 it is undone, which gives new layers: percent and Unicode escapes for the layer as
-a whole, base64 runs and the compressed data in them one by one.  This goes on
-until nothing new appears.  Each character of a layer remembers which characters
+a whole, base64 runs and the compressed data in them one by one.  A run may start
+in the middle of a path or a wrapped line, so it is decoded from each of its first four
+characters, and lines are read both alone and joined.  This goes on until nothing new
+appears.  Each character of a layer remembers which characters
 of the document it comes from, so findings are spans of the document itself.
 """
 
 from __future__ import annotations
 
-import base64
 import binascii
 import re
 import zlib
@@ -27,7 +28,11 @@ _HEX = re.compile(r"[0-9a-f]{32,}")
 _PERCENT = re.compile(r"(?:%[0-9A-Fa-f]{2})+")
 _ESCAPE = re.compile(r"(?:\\u[0-9A-Fa-f]{4})+|\\x[0-9A-Fa-f]{2}|&#[0-9]{1,7};|&#[xX][0-9A-Fa-f]{1,6};")
 _BASE64 = re.compile(r"[A-Za-z0-9+/_-]{16,}")
-_COMPRESSED = (b"\x1f\x8b", b"\x78\x01", b"\x78\x5e", b"\x78\x9c", b"\x78\xda")
+_WRAPPED = re.compile(r"(?<![A-Za-z0-9+/_-])[A-Za-z0-9+/_-]++(?:\r?\n[A-Za-z0-9+/_-]++)+")
+_COMPRESSED = re.compile(rb"\x1f\x8b\x08|\x78[\x01\x5e\x9c\xda]")
+#: The shortest credential has 14 characters, all ASCII; so has any encoding of one.
+_READABLE = re.compile(rb"[\t\n\r\x20-\x7e]{14,}")
+_URL_SAFE = bytes.maketrans(b"-_", b"+/")
 INFLATE_BYTES = 1 << 20
 
 
@@ -85,9 +90,11 @@ def _replaced(layer: Layer, pattern: re.Pattern, decode) -> Layer | None:
     return Layer("".join([*parts, layer.text[at:]]), np.concatenate([*starts, layer.starts[at:]]), np.concatenate([*ends, layer.ends[at:]]))
 
 
-def _inflated(data: bytes):
-    """Texts in compressed data, cut at white space about every megabyte."""
-    stream, rest = zlib.decompressobj(47), b""
+def _inflated(stream, data: memoryview):
+    """What compressed data holds, as far as it is intact, in parts of a megabyte or more.
+    Parts end at a space and begin with the last words of the part before, since a name
+    and its value may have spaces between them."""
+    rest = bytearray()
     try:
         while not stream.eof:
             part = stream.decompress(data, INFLATE_BYTES)
@@ -95,13 +102,14 @@ def _inflated(data: bytes):
             if not part:
                 break
             rest += part
-            if not stream.eof and len(rest) >= INFLATE_BYTES:
-                at = max(rest.rfind(b"\n"), rest.rfind(b" ")) + 1 or len(rest)
-                yield rest[:at].decode()
-                rest = rest[at:]
-        yield rest.decode()
-    except (zlib.error, UnicodeDecodeError):
-        return
+            if len(rest) >= INFLATE_BYTES and (at := rest.rfind(b" ", len(rest) - len(part))) >= 0:
+                words = rest[:at].rsplit(None, 3)
+                if len(words) == 4:
+                    yield bytes(rest[:at])
+                    del rest[: len(words[0])]
+    except zlib.error:
+        pass
+    yield bytes(rest)
 
 
 def _unwrapped(layer: Layer):
@@ -110,30 +118,41 @@ def _unwrapped(layer: Layer):
         yield new
     if ("\\" in layer.text or "&#" in layer.text) and (new := _replaced(layer, _ESCAPE, _unescaped)):
         yield new
-    for m in _BASE64.finditer(layer.text):
-        run = m[0][: len(m[0]) - (len(m[0]) % 4 == 1)]
-        try:
-            data = base64.b64decode(run.replace("-", "+").replace("_", "/") + "=" * (-len(run) % 4))
-        except binascii.Error:
-            continue
-        a = m.start()
-        if data.startswith(_COMPRESSED):
-            for text in _inflated(data):
-                yield Layer(text, np.full(len(text), layer.starts[a]), np.full(len(text), layer.ends[m.end() - 1]))
-            continue
-        try:
-            text = data.decode()
-        except UnicodeDecodeError:
-            continue
-        size = np.array([len(c.encode()) for c in text])
-        byte = np.cumsum(size) - size
-        yield Layer(text, layer.starts[a + byte * 8 // 6], layer.ends[a + (8 * (byte + size) - 1) // 6])
+    for pattern in (_BASE64, _WRAPPED):
+        for m in pattern.finditer(layer.text):
+            yield from _decoded(layer, m)
+
+
+def _decoded(layer: Layer, m: re.Match):
+    """The readable parts of a base64 run, and of compressed data anywhere in it."""
+    run = np.frombuffer(m[0].encode(), np.uint8)
+    at = np.flatnonzero(run > 13)  # without line breaks
+    if len(at) < 16:
+        return
+    run, at = run[at].tobytes().translate(_URL_SAFE), at + m.start()
+    for skip in range(4):
+        part = run[skip : len(run) - ((len(run) - skip) % 4 == 1)]
+        data = binascii.a2b_base64(part + b"=" * (-len(part) % 4))
+        for t in _READABLE.finditer(data):
+            byte = np.arange(*t.span())
+            yield Layer(t[0].decode(), layer.starts[at[skip + byte * 8 // 6]], layer.ends[at[skip + (8 * byte + 7) // 6]])
+        done = 0
+        for c in _COMPRESSED.finditer(data):
+            if c.start() < done:
+                continue
+            stream = zlib.decompressobj(47)
+            first, last = layer.starts[at[skip + c.start() * 8 // 6]], layer.ends[at[-1]]
+            for text in _inflated(stream, memoryview(data)[c.start() :]):
+                for t in _READABLE.finditer(text):
+                    yield Layer(t[0].decode(), np.broadcast_to(first, len(t[0])), np.broadcast_to(last, len(t[0])))
+            if stream.eof:
+                done = len(data) - len(stream.unused_data)
 
 
 def find_secrets(text: str) -> tuple[list[tuple[int, int, int]], list[tuple[int, int, int]]]:
     """(start, end, kind) of the plain findings, and of all findings, both in order."""
     plain = sorted(scan(text), key=lambda s: (s[0], s[2]))
-    if not ("%" in text or "\\" in text or "&#" in text or _BASE64.search(text)):
+    if not ("%" in text or "\\" in text or "&#" in text or _BASE64.search(text) or _WRAPPED.search(text)):
         return plain, plain
     found, here = set(plain), np.arange(len(text))
     work, seen = [Layer(text, here, here + 1)], {(text, 0, len(text))}
