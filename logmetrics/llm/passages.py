@@ -1,12 +1,10 @@
 """Remove passages that an earlier document already has.
 
-Documents are parsed against the corpus by relative Lempel-Ziv factoring.  The
-reference is the windows of ``size`` consecutive words of all documents, hashed
-into blocks that tasks index separately; every document is looked up in every
-block that could hold one of its windows.  The parse then runs from left to
-right: a window that starts in an earlier document opens a factor, which grows
-while the next window is known too.  Factors therefore have ``size`` words or
-more, and none is missed at the border of another.  Their words are removed.
+The windows of ``size`` consecutive words of all documents are joined by their hash,
+which tells each document which of its windows an earlier one has.  A run of such
+windows is a factor, whichever documents they come from.  Factors therefore have
+``size`` words or more, and none is missed at the border of another.  Their words
+are removed.
 """
 
 from __future__ import annotations
