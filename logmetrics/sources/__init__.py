@@ -1,4 +1,4 @@
-"""Readers: landed topic tables, file and Kafka streams, delimited files, JDBC."""
+"""Readers: landed topic tables, file and Kafka streams, delimited files."""
 
 from logmetrics.sources.topics import (
     ARRIVAL_ORDER,
