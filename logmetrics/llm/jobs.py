@@ -2,11 +2,13 @@
 
 from __future__ import annotations
 
+import hashlib
 import os
 
 from pyspark.sql import Column, DataFrame, SparkSession, functions as F
 
 from logmetrics.llm import (
+    clusters,
     decontamination,
     embeddings,
     language,
@@ -18,6 +20,7 @@ from logmetrics.llm import (
     shingles,
     toxicity,
 )
+from logmetrics.llm.components import cut
 
 
 def _table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
@@ -92,6 +95,18 @@ def vector_near_duplicates(spark: SparkSession, tables_dir: str) -> DataFrame:
     return found.withColumn("kept", F.col("vec_id") == F.col("component_id"))
 
 
+def vector_clusters(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The cluster of each vector, its squared distance to the centroid and their sums."""
+    by_digest = F.sha2(F.concat(F.lit("2:"), F.col("vec_id").cast("string")).cast("binary"), 256)
+    placed, centroids = clusters.cluster_vectors(_table(spark, tables_dir, "embeddings"), by_digest)
+    placed = cut(placed)
+    sums = dict(placed.groupBy("cluster").agg(F.sum("distance")).collect())  # a row for each centroid
+    digests = [hashlib.sha256(",".join(map(str, c)).encode()).hexdigest() for c in centroids.tolist()]
+    known = [(k, n, sum(sums.values()), digests[k]) for k, n in sums.items()]
+    about = spark.createDataFrame(known, "cluster int, cluster_inertia long, inertia long, centroid_sha256 string")
+    return placed.join(F.broadcast(about), "cluster").select("vec_id", "cluster", "distance", "cluster_inertia", "inertia", "centroid_sha256")
+
+
 def document_quality(spark: SparkSession, tables_dir: str) -> DataFrame:
     """How likely each document is of good quality, and whether to keep it."""
     docs = _table(spark, tables_dir, "documents")
