@@ -15,6 +15,7 @@ from logmetrics.llm import (
     lines,
     packing,
     passages,
+    phrases,
     quality,
     secret_scan,
     shingles,
@@ -68,6 +69,11 @@ def passage_removal(spark: SparkSession, tables_dir: str) -> DataFrame:
     return found.select("doc_id", "n_words", "n_removed", _hex_sha256(F.col("kept")).alias("kept_sha256"))
 
 
+def common_phrases(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The phrases of each language whose words belong together most."""
+    return phrases.mine_phrases(_table(spark, tables_dir, "documents"))
+
+
 def _held_out() -> Column:
     """A fifth of the documents, by their id: they teach nothing and measure accuracy."""
     return F.crc32(F.col("doc_id").cast("string")) % 5 == 0

@@ -5,10 +5,10 @@ that follow it in its piece, padded behind the end of the piece.  ``ROLLUP`` ove
 window's columns then sums the counts of all shorter phrases, since every occurrence of a phrase
 begins exactly one window.
 
-Most windows of four words occur once.  Before the rollup, windows too rare to be a
-phrase therefore lose their last word, then the next: the shorter window keeps their count,
-so no sum changes.  Words travel as 64-bit hashes, and only the phrases
-reported get their text back.
+Most windows of four words occur once.  Before the rollup, fingerprints tell which windows
+are too rare to be a phrase.  Those lose their last word, then the next; the shorter
+window keeps their count, so no sum changes.  Two windows with one fingerprint can only
+spare a rare window, which the exact sums then leave out.
 """
 
 from __future__ import annotations
@@ -18,17 +18,19 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window, functions as F
 
 from logmetrics.llm.components import cut
-from logmetrics.llm.exchange import KEYS_PER_PACK, bucket_count, packed_schema, pack, unpack
+from logmetrics.llm.exchange import KEYS_PER_BUCKET, pack
 from logmetrics.llm.hashing import U64, Words, mix, word_blocks, word_rule
 
 LONGEST = 4
 PIECE_ENDS = b".,;:!?\x0a\x0b\x0c\x0d"
 PHRASE_WORDS = word_rule(PIECE_ENDS + b"\x20\x09", fold_case=True)
 SCORE_SCALE = 2_000_000
-#: Distinct words that a task remembers, so as not to send them twice.
-WORDS_HELD = 2_000_000
-#: Longest windows that a byte of text gives.
-WINDOWS_PER_BYTE = 0.15
+#: Text that is looked at in one piece of work; a longer document is one of its own.
+HOME_BYTES = 12 << 20
+#: Fingerprints that a byte of text gives.
+PRINTS_PER_BYTE = 0.35
+#: Places of a table of fingerprints; one that falls on another's place counts as known.
+MEMBER_PLACES = 1 << 25
 _ENDS = np.isin(np.arange(256), np.frombuffer(PIECE_ENDS, np.uint8))
 _COLUMNS = [f"w{k}" for k in range(1, LONGEST + 1)]
 
@@ -41,113 +43,114 @@ def _windows(words: Words) -> list[np.ndarray]:
     columns = [np.maximum(words.hashes, U64(1))]
     for k in range(1, LONGEST):
         lead = np.zeros(len(piece), U64)
-        lead[: len(piece) - k] = np.where(piece[k:] == piece[:-k], columns[0][k:], U64(0))[: max(0, len(piece) - k)]
+        lead[: max(0, len(piece) - k)] = np.where(piece[k:] == piece[:-k], columns[0][k:], U64(0))
         columns.append(lead)
     return columns
 
 
-def _key(lang: np.ndarray, columns: list[np.ndarray]) -> np.ndarray:
-    """A hash of the language and the words in ``columns``."""
-    key = lang.view(U64)
+def _prints(lang: np.ndarray, columns: list[np.ndarray], buckets: int) -> list[np.ndarray]:
+    """Fingerprints of the first word, two words and so on of each window, led by their bucket."""
+    key, prints = lang.view(U64), []
     for column in columns:
         key = mix(key * U64(0x9E3779B97F4A7C15) + column)
-    return key
+        prints.append(key % U64(buckets) << U64(32) | key >> U64(32))
+    return prints
 
 
-def _collapse(lang: np.ndarray, columns: list[np.ndarray], n: np.ndarray) -> tuple[np.ndarray, list[np.ndarray], np.ndarray]:
-    """Equal windows as one, with the sum of their counts."""
-    key = _key(lang, columns)
-    order = np.argsort(key)
-    first = np.flatnonzero(np.r_[True, np.diff(key[order]) != 0]) if len(key) else order
-    at = order[first]
-    return lang[at], [c[at] for c in columns], np.add.reduceat(n[order], first) if len(key) else n
+def _member_table(prints: np.ndarray) -> np.ndarray:
+    table = np.zeros(MEMBER_PLACES, bool)
+    table[prints % prints.dtype.type(MEMBER_PLACES)] = True
+    return table
 
 
-def _packed(lang: np.ndarray, columns: list[np.ndarray], n: np.ndarray, length: int, buckets: int):
-    """Rows of packed windows; those that agree in their first ``length`` words go to one bucket."""
-    bucket = _key(lang, columns[:length]) % U64(buckets)
-    # windows that begin alike lie together, which compresses well
-    order = np.argsort((columns[0] >> U64(32) << U64(32)) | (columns[1] >> U64(32)))
-    yield from pack(bucket[order], lang=lang[order], **{c: x[order] for c, x in zip(_COLUMNS, columns)}, n=n[order])
+def _blocks(texts: pa.Table):
+    """(language of each word, words, windows) of each block of texts."""
+    for batch in texts.select(["lang_key", "text"]).to_batches():
+        langs = np.array(batch.column(0), np.int64)
+        for lo, hi, words in word_blocks(batch.column(1), PHRASE_WORDS):
+            yield np.repeat(langs[lo:hi], np.diff(words.first)), words, _windows(words)
 
 
-def frequent_windows(docs: DataFrame, lang: Column, least: int) -> DataFrame:
+def _spelled(hashes: np.ndarray, blocks: list[Words]) -> pa.Array:
+    """The texts of sorted word hashes, found in ``blocks``; 0 is the empty text."""
+    texts = np.full(len(hashes), "", object)
+    for words in blocks:
+        own, first = np.unique(np.maximum(words.hashes, U64(1)), return_index=True)
+        at = np.minimum(np.searchsorted(own, hashes), len(own) - 1)
+        new = np.flatnonzero((own[at] == hashes) & (texts == ""))
+        data, places = words.data.tobytes(), first[at[new]]
+        texts[new] = [data[a:b].lower().decode() for a, b in zip(words.starts[places].tolist(), words.ends[places].tolist())]
+    return pa.array(texts, pa.string())
+
+
+def longest_windows(docs: DataFrame, lang: Column, least: int) -> DataFrame:
     """(lang, w1, w2, w3, w4, n) whose sums over w4, then w3, then w2 count every phrase that
-    occurs ``least`` times or more in its language; 0 pads."""
-    buckets = bucket_count(docs, WINDOWS_PER_BYTE)
-    schema = packed_schema("lang", *_COLUMNS, "n")
-    kinds = {"lang": np.int64} | {c: U64 for c in _COLUMNS} | {"n": np.int64}
-
-    def emit(batches):
-        held, size = [], 0
-
-        def flush():
-            columns = [np.concatenate(x) for x in zip(*held)]
-            yield from _packed(*_collapse(columns[0], columns[1:], np.ones(len(columns[0]), np.int64)), LONGEST, buckets)
-
-        for batch in batches:
-            langs = np.array(batch.column(0), np.int64)
-            for lo, hi, words in word_blocks(batch.column(1), PHRASE_WORDS):
-                held.append([np.repeat(langs[lo:hi], np.diff(words.first)), *_windows(words)])
-                size += len(words.hashes)
-                if size >= KEYS_PER_PACK:
-                    yield from flush()
-                    held, size = [], 0
-        if size:
-            yield from flush()
-
-    def shorten(length):
-        """Take the last of ``length`` words from windows that are too rare with it."""
-
-        def shortened(table: pa.Table) -> pa.Table:
-            lang, *columns, n = unpack(table, **kinds)
-            key = _key(lang, columns[:length])
-            _, group = np.unique(key, return_inverse=True)
-            rare = np.bincount(group, n)[group] < least
-            columns = [np.where(rare, U64(0), c) if k >= length - 1 else c for k, c in enumerate(columns)]
-            lang, columns, n = _collapse(lang, columns, n)
-            if length > 2:
-                return pa.Table.from_batches(_packed(lang, columns, n, length - 1, buckets), packed)
-            return pa.table([pa.array(lang), *(pa.array(c.view(np.int64)) for c in columns), pa.array(n)], ["lang", *_COLUMNS, "n"])
-
-        return shortened
-
-    packed = pa.schema([("bucket", pa.int32()), *((c, pa.binary()) for c in kinds)])
-    windows = docs.select(F.xxhash64(lang), "text").mapInArrow(emit, schema)
-    for length in range(LONGEST, 1, -1):
-        out = schema if length > 2 else ", ".join(f"{c} long" for c in kinds)
-        windows = windows.groupBy("bucket").applyInArrow(shorten(length), out)
-    return windows
-
-
-def word_texts(docs: DataFrame) -> DataFrame:
-    """(word, hash) of the words of all documents, once per task or more."""
-
-    def emit(batches):
-        seen = np.zeros(0, U64)
-        for batch in batches:
-            for _, _, words in word_blocks(batch.column(0), PHRASE_WORDS):
-                hashes, at = np.unique(np.maximum(words.hashes, U64(1)), return_index=True)
-                new = ~np.isin(hashes, seen, assume_unique=True)
-                seen = np.union1d(seen if len(seen) < WORDS_HELD else seen[:0], hashes[new])
-                data = words.data.tobytes()
-                texts = [data[a:b].lower().decode() for a, b in zip(words.starts[at[new]].tolist(), words.ends[at[new]].tolist())]
-                yield pa.RecordBatch.from_arrays([pa.array(texts, pa.string()), pa.array(hashes[new].view(np.int64))], ["word", "hash"])
-
-    return docs.select("text").mapInArrow(emit, "word string, hash long")
+    occurs ``least`` times or more in its language; empty words pad."""
+    size = docs.agg(F.sum(F.octet_length("text"))).first()[0] or 0
+    homes, buckets = size // HOME_BYTES + 1, int(size * PRINTS_PER_BYTE) // KEYS_PER_BUCKET + 1
+    home = F.pmod(F.xxhash64("doc_id"), F.lit(homes)).cast("int").alias("home")
+    texts = docs.select(home, lang.alias("lang"), F.xxhash64(lang).alias("lang_key"), "text").groupBy("home")
+
+    def emit(texts: pa.Table) -> pa.Table:
+        found = [p[c > 0] for langs, _, columns in _blocks(texts) for p, c in zip(_prints(langs, columns, buckets), columns)]
+        prints = np.sort(np.concatenate(found or [np.zeros(0, U64)]))
+        first = np.flatnonzero(np.diff(prints, prepend=~prints[:1]))
+        prints, counts = prints[first], np.diff(first, append=len(prints))
+        rows = pa.Table.from_batches(pack(prints >> U64(32), prints=prints.astype(np.uint32), counts=np.minimum(counts, least).astype(np.uint32)), packed)
+        return rows.append_column("home", pa.array(np.full(len(rows), texts["home"][0].as_py(), np.int32)))
+
+    def common(rows: pa.Table) -> pa.Table:
+        """What each home has of the fingerprints that are found often enough."""
+        prints = [np.frombuffer(x, np.uint32) for x in rows["prints"].to_pylist()]
+        counts = np.frombuffer(b"".join(rows["counts"].to_pylist()), np.uint32)
+        every = np.sort(np.repeat(np.concatenate(prints), counts))
+        often = _member_table(every[least - 1 :][every[least - 1 :] == every[: len(every) - least + 1]])
+        bucket = U64(rows["bucket"][0].as_py()) << U64(32)
+        known = [(bucket | p[often[p % np.uint32(MEMBER_PLACES)]].astype(U64)).tobytes() for p in prints]
+        return pa.table({"home": rows["home"], "known": pa.array(known, pa.binary())})
+
+    def shorten(texts: pa.Table, found: pa.Table) -> pa.Table:
+        known = _member_table(np.frombuffer(b"".join(found["known"].to_pylist()), U64))
+        blocks, rows = [], [[np.zeros(0, np.int64)], *([np.zeros(0, U64)] for _ in _COLUMNS)]
+        for langs, words, columns in _blocks(texts):
+            kept = np.ones(len(langs), bool)
+            rows[0].append(langs)
+            for prints, column, short in zip(_prints(langs, columns, buckets), columns, rows[1:]):
+                kept = kept & (column > 0) & known[prints % U64(MEMBER_PLACES)]
+                short.append(np.where(kept, column, U64(0)))
+            if len(langs):
+                blocks.append(words)
+        langs, *columns = map(np.concatenate, rows)
+        key = _prints(langs, columns, 1 << 31)[-1]
+        order = np.argsort(key)
+        first = np.flatnonzero(np.diff(key[order], prepend=~key[order[:1]]))
+        at, n = order[first], np.diff(first, append=len(key))
+        hashes = np.unique(np.r_[U64(0), *(c[at] for c in columns)])
+        spelled = _spelled(hashes, blocks)
+        keys, name = np.unique(np.array(texts["lang_key"]), return_index=True)
+        named = texts["lang"].combine_chunks().take(pa.array(name[np.searchsorted(keys, langs[at])]))
+        leads = [spelled.take(pa.array(np.searchsorted(hashes, c[at]))) for c in columns]
+        return pa.table([named, *leads, pa.array(n, pa.int64())], ["lang", *_COLUMNS, "n"])
+
+    packed = pa.schema([("bucket", pa.int32()), ("prints", pa.binary()), ("counts", pa.binary())])
+    sent = texts.applyInArrow(emit, "bucket int, prints binary, counts binary, home int")
+    known = sent.groupBy("bucket").applyInArrow(common, "home int, known binary")
+    schema = f"lang string, {', '.join(f'{c} string' for c in _COLUMNS)}, n long"
+    return texts.cogroup(known.groupBy("home")).applyInArrow(shorten, schema).groupBy("lang", *_COLUMNS).agg(F.sum("n").alias("n"))
 
 
 def count_phrases(docs: DataFrame, lang: Column, least: int) -> tuple[DataFrame, DataFrame]:
     """(lang, words, f) of the phrases that occur ``least`` times or more, and (lang, n) with
     the number of words of each language."""
-    sums = frequent_windows(docs, lang, least).rollup("lang", *_COLUMNS).agg(F.sum("n").alias("f"), F.grouping_id().alias("summed"))
-    sums = cut(sums.where(f"f >= {least} or summed = {2**LONGEST - 1}"))
+    sums = longest_windows(docs, lang, least).rollup("lang", *_COLUMNS).agg(F.sum("n").alias("f"), F.grouping_id().alias("summed"))
+    only_lang = 2**LONGEST - 1
+    sums = cut(sums.where(f"f >= {least} or summed = {only_lang}"))
     words = F.filter(F.array(*_COLUMNS), lambda w: w.isNotNull())
-    phrases = sums.withColumn("words", words).where("summed < 15 and element_at(words, -1) <> 0")
-    return phrases.select("lang", "words", "f"), sums.where(f"summed = {2**LONGEST - 1}").select("lang", F.col("f").alias("n"))
+    phrases = sums.withColumn("words", words).where(f"summed < {only_lang} and element_at(words, -1) <> ''")
+    return phrases.select("lang", "words", "f"), sums.where(f"summed = {only_lang}").select("lang", F.col("f").alias("n"))
 
 
-def scored(phrases: DataFrame, least: int) -> DataFrame:
+def scored(phrases: DataFrame) -> DataFrame:
     """(lang, words, a, l, r, score) of phrases of two words or more, by their weakest cut."""
     parts = {side: phrases.select("lang", F.col("words").alias(side), F.col("f").alias(f"f_{side}")) for side in ("head", "rest")}
     cuts = []
@@ -165,7 +168,7 @@ def without_fragments(found: DataFrame) -> DataFrame:
     """Leave out phrases that mostly occur inside one longer phrase."""
     inner = [(a, n) for n in range(2, LONGEST) for a in range(1, LONGEST - n + 2)]
     parts = F.filter(F.array(*(F.slice("words", a, n) for a, n in inner)), lambda p: F.size(p) > 1)
-    own = F.array_except(F.array_distinct(parts), F.array("words"))
+    own = F.array_except(parts, F.array("words"))
     longer = found.where(F.size("words") > 2).select("lang", F.explode(own).alias("words"), F.col("a").alias("longer"))
     most = longer.groupBy("lang", "words").agg(F.max("longer").alias("longer"))
     return found.join(most, ["lang", "words"], "left").where("longer is null or 100 * longer < 80 * a").drop("longer")
@@ -181,19 +184,8 @@ def mine_phrases(docs: DataFrame, least: int = 30, most: int = 2_000) -> DataFra
     byte order.  Documents without a language count as ``und``; null and empty texts have no words.
     Each row counts, also one that repeats another.  An empty table gives no rows.
     """
-    lang = F.coalesce("lang", F.lit("und"))
-    phrases, sizes = count_phrases(docs, lang, least)
-    found = without_fragments(cut(scored(phrases, least)))
-    in_lang = Window.partitionBy("lang")
-    # equal scores stay together until their texts are known
-    best = found.withColumn("place", F.rank().over(in_lang.orderBy(F.desc("score"), F.desc("a")))).where(F.col("place") <= most)
-    best = cut(best.join(sizes, "lang"))
-    needed = best.select(F.explode("words").alias("hash")).distinct()
-    texts = cut(word_texts(docs).join(needed, "hash", "left_semi").distinct())
-    rows = best.select("*", F.posexplode("words").alias("at", "hash")).join(texts, "hash").groupBy("lang", "words", "a", "l", "r", "n", "score")
-    ordered = F.array_sort(F.collect_list(F.struct("at", "word")))  # at most four words
-    named = rows.agg(F.array_join(F.transform(ordered, lambda w: w["word"]), " ").alias("phrase"))
-    place = F.row_number().over(in_lang.orderBy(F.desc("score"), F.desc("a"), "phrase")).cast("long")
-    langs = docs.select(lang.alias("name")).distinct().withColumn("lang", F.xxhash64("name"))
-    ranked = named.withColumn("rank", place).where(F.col("rank") <= most).join(langs, "lang")
-    return ranked.select(F.col("name").alias("lang"), "rank", "phrase", "a", "l", "r", "n", "score")
+    phrases, sizes = count_phrases(docs, F.coalesce("lang", F.lit("und")), least)
+    found = without_fragments(cut(scored(phrases))).withColumn("phrase", F.array_join("words", " "))
+    place = F.row_number().over(Window.partitionBy("lang").orderBy(F.desc("score"), F.desc("a"), "phrase"))
+    ranked = found.withColumn("rank", place.cast("long")).where(F.col("rank") <= most)
+    return ranked.join(sizes, "lang").select("lang", "rank", "phrase", "a", "l", "r", "n", "score")
