@@ -144,6 +144,18 @@ def sequence_hash(sums: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> np.
     return mix((sums[ends] - sums[starts]) * down[starts] + (ends - starts).astype(U64))
 
 
+def byte_sums(data: np.ndarray) -> np.ndarray:
+    """Sums from which :func:`bytes_hash` reads the hash of any string in ``data``."""
+    sums = np.zeros(len(data) + 1, U64)
+    np.cumsum(SPACED_WORDS.value[data] * _bytes(len(data) + 1)[0][: len(data)], out=sums[1:])
+    return sums
+
+
+def bytes_hash(sums: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
+    """Hashes of the strings ``starts:ends``."""
+    return mix((sums[ends] - sums[starts]) * _bytes(len(sums))[1][starts] + (ends - starts).astype(U64))
+
+
 def joined_hash(sums: np.ndarray, a: np.ndarray, b: np.ndarray, c: np.ndarray, d: np.ndarray) -> np.ndarray:
     """Hashes of the word sequences ``a:b`` followed by ``c:d``, with a <= b <= c <= d;
     equal to :func:`sequence_hash` of the same words in one run."""

@@ -19,6 +19,7 @@ from logmetrics.llm import (
     quality,
     secret_scan,
     shingles,
+    suffixes,
     toxicity,
 )
 from logmetrics.llm.components import cut
@@ -69,6 +70,12 @@ def passage_removal(spark: SparkSession, tables_dir: str) -> DataFrame:
     return found.select("doc_id", "n_words", "n_removed", _hex_sha256(F.col("kept")).alias("kept_sha256"))
 
 
+def repeated_text_removal(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Each document's size and digest without the text that occurs twice anywhere."""
+    found = suffixes.remove_repeats(_table(spark, tables_dir, "documents"))
+    return found.select("doc_id", "n_bytes", "n_removed", "n_spans", F.sha2("kept", 256).alias("kept_sha256"))
+
+
 def common_phrases(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The phrases of each language whose words belong together most."""
     return phrases.mine_phrases(_table(spark, tables_dir, "documents"))

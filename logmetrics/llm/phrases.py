@@ -26,7 +26,7 @@ PIECE_ENDS = b".,;:!?\x0a\x0b\x0c\x0d"
 PHRASE_WORDS = word_rule(PIECE_ENDS + b"\x20\x09", fold_case=True)
 SCORE_SCALE = 2_000_000
 #: Text that is looked at in one piece of work; a longer document is one of its own.
-HOME_BYTES = 12 << 20
+HOME_BYTES = 6 << 20
 #: Fingerprints that a byte of text gives.
 PRINTS_PER_BYTE = 0.35
 #: Places of a table of fingerprints; one that falls on another's place counts as known.
