@@ -68,12 +68,12 @@ def now_text(now: Column) -> Column:
     return F.date_format(now, "yyyy-MM-dd HH:mm:ss")
 
 
-def routed(decoded: DataFrame, now: Column) -> DataFrame:
+def routed(decoded: DataFrame, now: Column, extra: Sequence[str] = ()) -> DataFrame:
     """Valid envelopes as ``value`` (time, a tab, then the first ``n_keys``
     values joined by tabs) and ``out_topic`` (``{unit}_{protocol}_v{version}``)."""
     value = F.concat(now_text(now), F.lit("\t"), F.array_join(F.slice("value_list", F.lit(1), F.col("n_keys")), "\t"))
     topic = F.concat(F.col("businessUnit"), F.lit("_"), F.col("protocolName"), F.lit("_v"), F.col("version"))
-    return decoded.filter(F.col("reason").isNull()).select(*RECORD_KEY, value.alias("value"), topic.alias("out_topic"))
+    return decoded.filter(F.col("reason").isNull()).select(*RECORD_KEY, *extra, value.alias("value"), topic.alias("out_topic"))
 
 
 def pick(name: str | Column) -> Column:

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -137,7 +139,12 @@ def unified_alert_feed(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def method_log_to_json(spark: SparkSession, tables_dir: str, target_topic: str = "data-api-json") -> DataFrame:
     """Each method log line as a five-member JSON record for the target topic."""
-    recs = log_records(_raw(spark, tables_dir), ["t", "method", "status", "logId", "ip"], strip=True, timed=False, extra=())
+    return json_messages(_raw(spark, tables_dir), target_topic)
+
+
+def json_messages(raw: DataFrame, target_topic: str = "data-api-json", extra: Sequence[str] = ()) -> DataFrame:
+    """The records of :func:`method_log_to_json` from topic rows, with ``extra`` columns."""
+    recs = log_records(raw, ["t", "method", "status", "logId", "ip"], strip=True, timed=False, extra=extra)
     value = F.to_json(
         F.struct(
             F.coalesce(F.col("t"), F.lit("")).alias("ts"),
@@ -147,7 +154,7 @@ def method_log_to_json(spark: SparkSession, tables_dir: str, target_topic: str =
             F.coalesce(F.col("ip"), F.lit("")).alias("ip"),
         )
     )
-    return recs.select(*RECORD_KEY, value.alias("value"), F.lit(target_topic).alias("out_topic"))
+    return recs.select(*RECORD_KEY, *extra, value.alias("value"), F.lit(target_topic).alias("out_topic"))
 
 
 def value_digests(spark: SparkSession, tables_dir: str) -> DataFrame:

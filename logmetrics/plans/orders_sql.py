@@ -37,6 +37,8 @@ SELECT userId, window_start, window_start + INTERVAL 10 MINUTE AS window_end, to
 FROM r WHERE rn = 1
 """
 
+USER_DIMENSION_LOAD_SQL = "SELECT DISTINCT userid, name, age, sex FROM app_users"
+
 LATEST_ORDERS_SQL = f"""
 WITH {_ORDERS},
 l AS (SELECT *, time_bucket(INTERVAL 10 MINUTE, order_ts) AS window_start,

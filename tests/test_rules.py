@@ -136,6 +136,7 @@ def test_json_records_must_be_one_object(spark):
 
     good = ['{"m":"a"}', ' \t{"m":"a"}\n', '{"m":"a","x":{"y":[1,2]}}']
     bad = ['{"m":"a"} {"m":"b"}', '{"m":"a"}x}', "{'m':'a'}", '{"m":"a"},{"m":"b"}', '[{"m":"a"}]', '{"m":', "", "7"]
+    bad += ['{"m":"a"}]', '{"m":"a"}] text', '{"m":"a"}],[1', '{"m":"a"},5]']
     df = spark.createDataFrame([(i, line) for i, line in enumerate(good + bad)], "i int, line string")
     got = {r["i"]: r["reason"] for r in decode_json(df, "m string").collect()}
     assert [got[i] for i in range(len(got))] == [None] * len(good) + ["bad_json"] * len(bad)
