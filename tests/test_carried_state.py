@@ -19,6 +19,7 @@ from logmetrics.streaming.counts import read_endpoint_counts, run_endpoint_count
 from logmetrics.streaming.latest import read_latest_orders, run_latest_orders
 from logmetrics.streaming.monitor import read_endpoint_totals, run_endpoint_totals
 from logmetrics.streaming.publisher import read_published, run_publisher
+from logmetrics.streaming.sessions import read_order_sessions, run_order_sessions
 
 START = dt.datetime(2026, 3, 2, tzinfo=dt.timezone.utc)
 
@@ -61,6 +62,15 @@ def test_latest_orders(spark, sf0001, scratch, batches):
     assert text(read_latest_orders(spark, out, users())) == text(orders.latest_orders(spark, sf0001))
 
 
+@pytest.mark.parametrize("batches", [1, 5])
+def test_order_sessions(spark, sf0001, scratch, batches):
+    out = feed(spark, sf0001, "order_events", scratch, batches, run_order_sessions)
+    batch = rows(orders.user_order_sessions(spark, sf0001))
+    assert rows(read_order_sessions(spark, out, with_open=True)) == batch
+    closed = rows(read_order_sessions(spark, out))
+    assert closed and set(closed) <= set(batch)
+
+
 @pytest.mark.parametrize("batches", [1, 4])
 def test_changelog_of_counts(spark, sf0001, scratch, batches):
     out = feed(spark, sf0001, "rpc_log", scratch, batches, run_metric_changelog)
