@@ -27,6 +27,8 @@ from logmetrics.llm.hashing import SPACED_WORDS, ranges, word_blocks
 CAPACITY = 4096
 END_ID = 1
 PRICING_ROUNDS = 40
+#: Sequences over the number that the tokens alone need, up to which a plan is good enough.
+CLOSE = 1.001
 RANK_GROUP = 100_000
 WORDS_KEPT = 1_000_000
 _BREAK = "<|startoftext|>"
@@ -125,11 +127,14 @@ def _best_fills(lengths: np.ndarray, value: np.ndarray, capacity: int) -> np.nda
     return choice
 
 
-def configuration_program(lengths: np.ndarray, counts: np.ndarray, capacity: int, rounds: int) -> Counter:
-    """Fractional use of each combination (classes in it, ascending) that covers all counts."""
+def configuration_program(
+    lengths: np.ndarray, counts: np.ndarray, capacity: int, rounds: int, value: np.ndarray | None = None
+) -> tuple[Counter, np.ndarray]:
+    """Fractional use of each combination (classes in it, ascending) that covers all counts,
+    and the lengths' values in the end, with which another run may begin."""
     use: Counter = Counter()
     covered = np.zeros(len(lengths))
-    value = lengths / capacity
+    value = lengths / capacity if value is None else value
     for _ in range(rounds):
         choice = _best_fills(lengths, value, capacity)
         # one combination per length: a piece of it and the most valuable fill of the room left
@@ -145,27 +150,25 @@ def configuration_program(lengths: np.ndarray, counts: np.ndarray, capacity: int
                 np.add.at(covered, c, x)
         value = value * np.exp(-0.5 * (covered / counts - (_ + 1) / rounds).clip(-1, 1))
         value *= (lengths / capacity).sum() / value.sum()
-    return use
+    return use, value
 
 
-def packing_plan(lengths: np.ndarray, counts: np.ndarray, capacity: int = CAPACITY, rounds: int = PRICING_ROUNDS) -> list[tuple[tuple[int, ...], int]]:
-    """Combinations of lengths and how many sequences take each; every piece is placed once."""
+def _rounded(use: Counter, lengths: np.ndarray, counts: np.ndarray, capacity: int, most_waste: int) -> list[tuple[tuple[int, ...], int]]:
+    """The program's combinations that leave up to ``most_waste`` tokens free, rounded down, then the pieces left over."""
     left = counts.astype(np.int64).copy()
     plan: list[tuple[tuple[int, ...], int]] = []
 
-    def take(combination: tuple[int, ...], most: float) -> int:
+    def take(combination: tuple[int, ...], most: float) -> None:
         need = Counter(combination)
         n = int(min(most, *(left[k] // a for k, a in need.items())))
         if n > 0:
             for k, a in need.items():
                 left[k] -= n * a
             plan.append((combination, n))
-        return n
 
-    use = configuration_program(lengths, counts, capacity, rounds)
     waste = {c: capacity - int(lengths[list(c)].sum()) for c in use}
     for combination in sorted(use, key=lambda c: (waste[c], -use[c])):
-        if waste[combination] == 0:
+        if waste[combination] <= most_waste:
             take(combination, use[combination])
     while left.any():  # what rounding left over: largest first, each time the largest that still fits
         there = np.flatnonzero(left)
@@ -180,6 +183,22 @@ def packing_plan(lengths: np.ndarray, counts: np.ndarray, capacity: int = CAPACI
     return plan
 
 
+def packing_plan(lengths: np.ndarray, counts: np.ndarray, capacity: int = CAPACITY, rounds: int = PRICING_ROUNDS) -> list[tuple[tuple[int, ...], int]]:
+    """Combinations of lengths and how many sequences take each; every piece is placed once.
+
+    Many different lengths fill sequences to the last token, few may not.  So the program is
+    rounded with full sequences only, with nearly full ones and with all, and the plan
+    of fewest sequences counts."""
+    plans, value = [], None
+    for _ in range(2):
+        use, value = configuration_program(lengths, counts, capacity, rounds, value)
+        plans += [_rounded(use, lengths, counts, capacity, waste) for waste in (0, capacity // 64, capacity)]
+        best = min(plans, key=lambda plan: sum(n for _, n in plan))
+        if sum(n for _, n in best) * capacity <= CLOSE * (lengths * counts).sum() + capacity:
+            break  # else the values learned may lead to better combinations from the start
+    return best
+
+
 def _places(plan: list[tuple[tuple[int, ...], int]], lengths: np.ndarray) -> dict[str, np.ndarray]:
     """Ranks ``start ..`` of a length go to sequences from ``sequence`` on, ``each`` to a
     sequence, from ``offset``; sorted by length and rank."""

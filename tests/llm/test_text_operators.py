@@ -172,6 +172,18 @@ def test_packing_places_every_token_once(docs, texts):
     assert rows["sequence_id"].nunique() <= len(room)
 
 
+def test_few_lengths_that_fill_no_sequence():
+    """2050 + 1028 + 1017 and twice 1030 + 1017 leave a little room, and no better plan exists."""
+    lengths, counts = np.array([1017, 1028, 1030, 2050]), np.array([12_000, 6_000, 6_000, 6_000])
+    plan = packing.packing_plan(lengths, counts)
+    placed = np.zeros(4, int)
+    for combination, n in plan:
+        assert lengths[list(combination)].sum() <= packing.CAPACITY
+        np.add.at(placed, list(combination), n)
+    assert placed.tolist() == counts.tolist()
+    assert sum(n for _, n in plan) <= 9_050
+
+
 def test_empty_tables(spark, docs):
     none = docs.limit(0)
     path = os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")
