@@ -31,7 +31,8 @@ PRICING_ROUNDS = 40
 CLOSE = 1.001
 RANK_GROUP = 100_000
 WORDS_KEPT = 1_000_000
-_BREAK = "<|startoftext|>"
+#: Longer calls cost more for each word.
+WORDS_A_CALL = 32
 _known: dict[int, bytes] = {}
 _loaded: dict[str, object] = {}
 
@@ -48,23 +49,18 @@ def _tokenizer(path: str):
 
 
 def _encode_words(tokenizer, words: list[str]) -> list[bytes]:
-    """Token ids (little-endian 32 bits) of each word, many words to a call.
+    """Token ids (little-endian 32 bits) of each word, some words to a call.
 
     The vocabulary drops white space and never joins across it, so a text's ids
-    are those of its words; a special token that no word holds keeps them apart.
+    are those of its words; the place of each token tells which word it is from.
     """
-    plain = [i for i, w in enumerate(words) if _BREAK not in w]
-    out = [b""] * len(words)
-    mark = tokenizer.token_to_id(_BREAK)
-    groups = [plain[lo : lo + 1000] for lo in range(0, len(plain), 1000)]
-    encoded = tokenizer.encode_batch_fast([_BREAK.join(words[i] for i in some) for some in groups], add_special_tokens=False)
-    for some, one in zip(groups, encoded):
+    out = []
+    groups = [words[lo : lo + WORDS_A_CALL] for lo in range(0, len(words), WORDS_A_CALL)]
+    for some, one in zip(groups, tokenizer.encode_batch([" ".join(g) for g in groups], add_special_tokens=False)):
         ids = np.array(one.ids, "<u4")
-        cuts = np.r_[-1, np.flatnonzero(ids == mark), len(ids)]
-        for i, a, b in zip(some, cuts[:-1] + 1, cuts[1:]):
-            out[i] = ids[a:b].tobytes()
-    for i in set(range(len(words))) - set(plain):
-        out[i] = np.array(tokenizer.encode(words[i], add_special_tokens=False).ids, "<u4").tobytes()
+        places = np.array(one.offsets, np.int64).reshape(-1, 2)[:, 0]
+        cuts = np.searchsorted(places, np.cumsum([0] + [len(w) + 1 for w in some]))
+        out += [ids[a:b].tobytes() for a, b in zip(cuts[:-1], cuts[1:])]
     return out
 
 

@@ -5,6 +5,7 @@ from __future__ import annotations
 import os
 import random
 import re
+import zlib
 from collections import Counter, defaultdict
 
 import numpy as np
@@ -172,6 +173,26 @@ def test_packing_places_every_token_once(docs, texts):
     assert rows["sequence_id"].nunique() <= len(room)
 
 
+def test_tokens_are_those_of_whole_texts(spark):
+    """Words are encoded apart from their texts; the ids must not show it."""
+    path = os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")
+    tokenizer = Tokenizer.from_file(path)
+    texts = [
+        "Don't SHOUT: it's 12,5% (or 3\u00b2)!", "e\u0301te\u0301 \u0301alone \u0130stanbul \u039f\u0394\u039f\u03a3 \ufb01n", "a\u00a0b\u2003c\x85d \x1f \x00",
+        "<|startoftext|> x<|endoftext|>y <|", "\U0001f600\U0001f469\u200d\U0001f4bb \u65e5\u672c\u8a9e\u3002", "", None, " \n\t ", "'s 't ' s",
+        " ".join(f"word{i}'ll" for i in range(3000)),
+    ]
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    found = {(r["doc_id"], r["piece"]): (r["length"], r["ids_crc32"]) for r in packing.document_pieces(docs, path).collect()}
+    expected = {}
+    for i, text in enumerate(texts):
+        ids = np.array([*tokenizer.encode(text or "", add_special_tokens=False).ids, packing.END_ID], "<u4")
+        for k in range(0, len(ids), packing.CAPACITY):
+            part = ids[k : k + packing.CAPACITY]
+            expected[i, k // packing.CAPACITY] = (len(part), zlib.crc32(part.tobytes()))
+    assert found == expected
+
+
 def test_few_lengths_that_fill_no_sequence():
     """2050 + 1028 + 1017 and twice 1030 + 1017 leave a little room, and no better plan exists."""
     lengths, counts = np.array([1017, 1028, 1030, 2050]), np.array([12_000, 6_000, 6_000, 6_000])
