@@ -7,8 +7,9 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from logmetrics.functions.sql import register_functions
 from logmetrics.functions.text import md5_short, md5_upper
-from logmetrics.functions.times import utc_day
+from logmetrics.functions.times import log_time, utc_day
 from logmetrics.functions.values import int_or_null, int_or_zero, latency_bucket
 from logmetrics.operators import alerts as A
 from logmetrics.operators import metrics as M
@@ -16,7 +17,7 @@ from logmetrics.operators.json_records import decode_json
 from logmetrics.operators.logs import METHOD_FIELDS, log_fields_table, log_records, log_rejects, method_measures, with_defaults
 from logmetrics.plans.rpc import _counted_metrics, _succeeded, sum_counters, with_lateness
 from logmetrics.session import prepare
-from logmetrics.sources.topics import RECORD_KEY, distinct_records, read_table
+from logmetrics.sources.topics import RECORD_KEY, distinct_records, name_table, read_table
 
 JSON_MEMBERS = ("m", "ip", "logId", "status", "ts")
 
@@ -166,11 +167,8 @@ def value_digests(spark: SparkSession, tables_dir: str) -> DataFrame:
 _JSON_SCHEMA = ", ".join(f"{m} string" for m in JSON_MEMBERS)
 
 
-def _json_events(spark: SparkSession, tables_dir: str) -> DataFrame:
-    recs = distinct_records(_raw(spark, tables_dir, "method_json"))
-    from logmetrics.functions.times import log_time
-
-    dec = decode_json(recs, _JSON_SCHEMA)
+def _json_events(raw: DataFrame) -> DataFrame:
+    dec = decode_json(distinct_records(raw), _JSON_SCHEMA)
     return dec.withColumn("event_time", log_time(F.col("ts"))).withColumn(
         "reason", F.when(F.col("reason").isNull() & F.col("event_time").isNull(), F.lit("bad_time")).otherwise(F.col("reason"))
     )
@@ -178,30 +176,35 @@ def _json_events(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def method_json_records(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Decoded JSON method records with a valid event time."""
-    return _json_events(spark, tables_dir).filter(F.col("reason").isNull()).select(
-        *RECORD_KEY, "arrival_ts", *JSON_MEMBERS, "event_time"
-    )
+    return json_calls(_raw(spark, tables_dir, "method_json"))
+
+
+def json_calls(raw: DataFrame) -> DataFrame:
+    """The records of :func:`method_json_records` from topic rows."""
+    return _json_events(raw).filter(F.col("reason").isNull()).select(*RECORD_KEY, "arrival_ts", *JSON_MEMBERS, "event_time")
 
 
 def method_json_rejects(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Quarantine of undecodable or untimed JSON method records."""
-    return _json_events(spark, tables_dir).filter(F.col("reason").isNotNull()).select(*RECORD_KEY, "arrival_ts", "reason", "line")
+    return _json_events(_raw(spark, tables_dir, "method_json")).filter(F.col("reason").isNotNull()).select(*RECORD_KEY, "arrival_ts", "reason", "line")
 
 
 METHOD_TRAFFIC_SQL = """
-SELECT m, window.start AS window_start, count(*) AS number
+SELECT m, window_start(event_time, 60) AS window_start, count(*) AS number
 FROM {view}
 WHERE NOT late
-GROUP BY m, window(event_time, '60 seconds')
+GROUP BY m, window_start(event_time, 60)
 """
 
 
 def method_traffic(
     spark: SparkSession, tables_dir: str, delay_seconds: float = 10.0, database: str = "logmetrics", view: str = "method_json_events"
 ) -> DataFrame:
-    """Calls per method per 60-second window, in SQL over the decoded topic
-    registered as a named table, counting what a 10-second watermark keeps."""
-    spark.sql(f"CREATE DATABASE IF NOT EXISTS {database}")
-    events = method_json_records(spark, tables_dir)
+    """Calls per method per 60-second window, counting what a 10-second watermark keeps.
+
+    The topic becomes the table ``method_json`` of ``database``; its decoded records, with event
+    and arrival time, are named ``view`` and counted in SQL."""
+    register_functions(prepare(spark))
+    events = json_calls(name_table(spark, tables_dir, "method_json", database))
     with_lateness(events, delay_seconds, size="60 seconds").createOrReplaceTempView(view)
     return spark.sql(METHOD_TRAFFIC_SQL.format(view=view))

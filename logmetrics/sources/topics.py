@@ -40,6 +40,17 @@ def read_table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
     return spark.read.parquet(table_path(tables_dir, name))
 
 
+def name_table(spark: SparkSession, tables_dir: str, name: str, database: str) -> DataFrame:
+    """Make a table of a tables folder known as ``database.name`` to SQL, and read it.
+
+    The database is created if missing.  The name is a view, so no data is copied; a stored
+    table of that name is an error and stays as it is."""
+    spark.sql(f"CREATE DATABASE IF NOT EXISTS {database}")
+    path = table_path(tables_dir, name).replace("`", "``")
+    spark.sql(f"CREATE OR REPLACE VIEW {database}.{name} AS SELECT * FROM parquet.`{path}`")
+    return spark.table(f"{database}.{name}")
+
+
 def read_topic_table(spark: SparkSession, path: str) -> DataFrame:
     """A landed topic as a batch DataFrame with the topic columns."""
     return spark.read.schema(TOPIC_SCHEMA).parquet(path)

@@ -12,10 +12,12 @@ from pyspark.sql import functions as F
 
 from logmetrics.operators.publishing import same_partition
 from logmetrics.plans import changes, method, orders, publishing, rpc
+from logmetrics.sinks.tables import append_batch
 from logmetrics.sources.relational import digit_bounds, key_ranges
 from logmetrics.sources.topics import TOPIC_SCHEMA, read_topic_files
 from logmetrics.streaming.changelog import read_metric_changelog, run_metric_changelog
 from logmetrics.streaming.counts import read_endpoint_counts, run_endpoint_counts
+from logmetrics.streaming.joined import run_joined_metrics
 from logmetrics.streaming.latest import read_latest_orders, run_latest_orders
 from logmetrics.streaming.monitor import read_endpoint_totals, run_endpoint_totals
 from logmetrics.streaming.publisher import read_published, run_publisher
@@ -81,6 +83,33 @@ def test_changelog_of_counts(spark, sf0001, scratch, batches):
     assert rows(left) == rows(rpc.rpc_minute_metrics(spark, sf0001), *left.columns)
 
 
+def test_joined_window_metrics(spark, scratch):
+    """Closed windows go to a table once, although the stream restarts after each file."""
+    minute = lambda n: START + dt.timedelta(minutes=n)
+    made, at = [], 0
+    for n in range(40):  # one endpoint is called every minute, the other every third; each record comes twice
+        for name in ["a", *["b"] * (n % 3 == 0)]:
+            text = f"t={minute(n):%Y-%m-%d %H:%M:%S}&w={name}&c=c&r={n}.5&s={n % 2}"
+            made += [("log", 0, at, minute(n), text)] * 2
+            at += 1
+    made.append(("log", 0, at, minute(40), "no call"))
+    size = len(made) // 4 + 1
+    table = f"joined_{os.path.basename(scratch).replace('-', '_')}"
+    counts = []
+    for n in range(4):
+        spark.createDataFrame(made[n * size : (n + 1) * size], TOPIC_SCHEMA).coalesce(1).write.parquet(f"{scratch}/landed/{n}")
+        lines = lambda: read_topic_files(spark, f"{scratch}/landed/*")
+        write = lambda batch, number: append_batch(batch, table, "metrics", number)
+        run_joined_metrics(lines(), lines(), write, f"{scratch}/checkpoint", delay="5 minutes").awaitTermination()
+        counts.append(spark.table(table).count())
+    assert 0 < counts[0] < counts[1] < counts[2] < counts[3]
+    landed = f"{scratch}/tables/rpc_log.parquet"
+    spark.createDataFrame(made, TOPIC_SCHEMA).write.parquet(landed)
+    batch = rpc.joined_window_metrics(spark, f"{scratch}/tables")
+    closed = batch.filter(F.col("end_time") <= F.lit(minute(34)))  # the newest call, less the delay
+    assert rows(spark.table(table), *batch.columns) == rows(closed)
+
+
 def test_messages_are_numbered_without_gaps(spark, sf0001, scratch):
     batch = publishing.topic_publisher(spark, sf0001, partitions=3)
     found = defaultdict(list)

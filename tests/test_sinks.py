@@ -12,7 +12,7 @@ from logmetrics.sinks.counters import CounterTable
 from logmetrics.sinks.files import write_delimited, write_hourly, write_partitioned_by_topic
 from logmetrics.sinks.jdbc import TransactionalInsert
 from logmetrics.sinks.outbox import append_outbox
-from logmetrics.sinks.tables import append_table
+from logmetrics.sinks.tables import append_batch, append_table
 
 
 def test_counter_replay_is_idempotent(spark, scratch):
@@ -75,6 +75,19 @@ def test_catalog_table_and_csv_export(spark, sf0001, scratch):
     assert back.count() == top.count() <= 3
 
 
+def test_table_append_can_be_repeated(spark):
+    batch = lambda *values: spark.createDataFrame([(v, str(v)) for v in values], "n int, text string")
+    write = lambda df, job, number: append_batch(df, "repeated", job, number, database="logmetrics_test")
+    assert write(batch(1, 2), "it's hourly", 0)
+    assert not write(batch(1, 2), "it's hourly", 0)
+    assert write(batch(3).select("text", "n"), "it's hourly", 1)  # columns go by name
+    assert write(batch(1), "daily", 0)  # another job's batches are its own
+    write(batch(), "daily", 1)
+    write(batch(), "daily", 1)
+    found = spark.table("logmetrics_test.repeated").select("job", "batch_id", "n", "text").collect()
+    assert sorted(map(tuple, found)) == [("daily", 0, 1, "1"), ("it's hourly", 0, 1, "1"), ("it's hourly", 0, 2, "2"), ("it's hourly", 1, 3, "3")]
+
+
 def test_topic_folders(spark, sf0001, scratch):
     from logmetrics.plans import events
 
