@@ -135,11 +135,13 @@ def near_repeats(docs: DataFrame, candidates: DataFrame) -> DataFrame:
             yield from pack(known[:, 0] % buckets, keys=np.zeros(len(known), np.uint64), doc=known[:, 0], line=known[:, 1].astype(np.int32), out=np.full(len(known), -2, np.int32))
 
         for batch in batches:
-            ids, wanted = np.array(batch.column(0), np.int64), batch.column(2).to_pylist()
+            ids, wanted = np.array(batch.column(0), np.int64), batch.column(2)
+            of_text = np.repeat(np.arange(len(ids)), np.array(wanted.value_lengths(), np.int64))
+            wanted = of_text << 32 | np.array(wanted.flatten(), np.int64)
             starts = text_bytes(batch.column(1))[1]
             for lo, hi, words in word_blocks(batch.column(1), FOLDED_WORDS):
                 text, number, first = _line_words(words, starts[lo : hi + 1] - starts[lo])
-                pick = np.array([n in wanted[lo + t] for t, n in zip(text.tolist(), number.tolist())], bool)
+                pick = np.isin((lo + text) << 32 | number, wanted)
                 if not pick.any():
                     continue
                 text, number = text[pick], number[pick]
@@ -188,16 +190,18 @@ def repeated_lines(docs: DataFrame) -> DataFrame:
 def drop_lines(docs: DataFrame, repeats: DataFrame) -> DataFrame:
     """``docs`` with the ``removed`` lines taken out of their texts; documents left
     without any word by this are dropped, others keep their row and columns."""
-    kept = F.array_join(
-        F.transform(
-            F.filter(
-                F.transform(F.split("text", "\n", -1), lambda line, i: F.struct(i.alias("i"), line.alias("line"))),
-                lambda x: ~F.array_contains("removed", x["i"]),
-            ),
-            lambda x: x["line"],
-        ),
-        "\n",
-    )
-    hit = repeats.where(F.size("removed") > 0).select("doc_id", "removed")
-    both = docs.join(hit, "doc_id", "left").withColumn("text", F.when(F.col("removed").isNull(), F.col("text")).otherwise(kept))
-    return both.where(F.col("removed").isNull() | F.col("text").rlike(r"[^\x20\x09-\x0D]")).select(*docs.columns)
+
+    def without_removed(lines):
+        numbers = F.array_except(F.sequence(F.lit(0), F.size(lines) - 1), F.col("hit.removed"))
+        return F.array_join(F.transform(numbers, lambda i: F.get(lines, i)), "\n")
+
+    # through a list of one, so that a text is split once and not for each line
+    kept = F.transform(F.array(F.split("docs.text", "\n", -1)), without_removed)[0]
+    is_hit = F.col("hit.removed").isNotNull()
+    hit = repeats.where(F.size("removed") > 0).select("doc_id", "removed").alias("hit")
+    own = {c: F.col(f"docs.`{c}`") for c in docs.columns}
+    own["text"] = F.when(is_hit, kept).otherwise(own["text"])
+    # the mark keeps rows apart that had no word to begin with
+    both = docs.alias("docs").join(hit, F.col("docs.doc_id") == F.col("hit.doc_id"), "left")
+    left = both.select(F.struct(*[v.alias(c) for c, v in own.items()]).alias("row"), is_hit.alias("is_hit"))
+    return left.where(~F.col("is_hit") | F.col("row.text").rlike(r"[^\x20\x09-\x0D]")).select("row.*")

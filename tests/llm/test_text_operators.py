@@ -121,6 +121,14 @@ def test_dropping_lines_keeps_other_rows_and_columns(spark):
     assert sorted((r[0], r[1], r[2]) for r in out.collect()) == [(1, "a b\nc d", "x"), (2, "e", "y"), (4, None, "n"), (5, "", "e")]
 
 
+def test_dropping_lines_of_a_long_text(spark):
+    """Work grows with the lines, not with their square; a column is called as one that is joined."""
+    long = "\n".join(f"line {i // 2}" for i in range(200_000))  # each line stands twice
+    docs = spark.createDataFrame([(1, long, 5), (2, "line 7\n\nnew", 6), (3, "line 8", 7), (4, None, 8), (5, "", 9)], "doc_id long, text string, removed int")
+    found = {r["doc_id"]: (r["text"], r["removed"]) for r in lines.drop_lines(docs, lines.repeated_lines(docs)).collect()}
+    assert found == {1: ("\n".join(f"line {i}" for i in range(100_000)), 5), 2: ("\nnew", 6), 4: (None, 8), 5: ("", 9)}
+
+
 def test_benchmark_words(spark, texts):
     source = words(texts[max(i for i in texts if i < 1000 and len(words(texts[i])) > 300)])
     items = [("a", " ".join(source[20:50])), ("b", " ".join(source[45:60]).upper()), ("c", "Mo"), ("d", None), ("e", " .,"), (None, " ".join(source[90:101])), ("a", " ".join(source[20:50]))]
