@@ -87,6 +87,24 @@ def test_similar_documents(docs, texts):
     assert max(Counter(first.values()).values()) > 12
 
 
+def test_sketches_leave_only_similar_sets_to_compare(spark):
+    rng = np.random.default_rng(4)
+    pairs, sets = [], []
+
+    def add(*both):
+        pairs.append((len(sets), len(sets) + 1))
+        for x in both:
+            sets.append((len(sets), len(x), shingles.sketch(x)))
+
+    for size in (200, 1000, 2000, 6000, 50_000):
+        one, other = rng.integers(0, 1 << 64, (2, size), np.uint64)
+        add(one, other)
+        add(one, np.r_[one, other[: size // 4]])  # four fifths of the union
+        add(one, np.r_[one[size // 9 :], other[: size // 9]])
+    found = shingles._close(spark.createDataFrame(pairs, "a long, b long"), spark.createDataFrame(sets, "set_id long, n long, sketch binary"))
+    assert sorted((r["a"], r["b"]) for r in found.collect()) == [p for i, p in enumerate(pairs) if i % 3]
+
+
 def test_repeated_lines(docs, texts):
     got = {r[0]: (r[1], r[2]) for r in lines.repeated_lines(docs).collect()}
     first, removed = {}, defaultdict(set)
