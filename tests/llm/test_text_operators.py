@@ -105,6 +105,12 @@ def test_sketches_leave_only_similar_sets_to_compare(spark):
     assert sorted((r["a"], r["b"]) for r in found.collect()) == [p for i, p in enumerate(pairs) if i % 3]
 
 
+def test_sketches_of_different_length_agree_on_full_bins():
+    one = np.arange(1025, dtype=np.uint64) * np.uint64(128)  # alternate between two bins of the longer sketch
+    few, more = shingles.sketch(one[:1020]), shingles.sketch(one)
+    assert len(few) < len(more) and shingles.sketches_apart(few, more) <= 5
+
+
 def test_repeated_lines(docs, texts):
     got = {r[0]: (r[1], r[2]) for r in lines.repeated_lines(docs).collect()}
     first, removed = {}, defaultdict(set)
